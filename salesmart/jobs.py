@@ -185,3 +185,154 @@ def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_of_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.month_of_year_totals(reports.monthly_kpi(read_star(spark, tables_dir)))
+
+
+# Star construction from the feed
+
+
+def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import star_build
+
+    return star_build.build_dim_date(feed.valid_lines(*read_feed(spark, tables_dir)))
+
+
+def build_dense_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import star_build
+
+    return star_build.build_dense_dim_date(feed.valid_lines(*read_feed(spark, tables_dir)))
+
+
+def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import star_build
+
+    return star_build.build_dim_customer(feed.valid_lines(*read_feed(spark, tables_dir)))
+
+
+def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import star_build
+
+    return star_build.build_dim_product(feed.valid_lines(*read_feed(spark, tables_dir)))
+
+
+def build_dim_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import star_build
+
+    return star_build.build_dim_shipment(feed.valid_lines(*read_feed(spark, tables_dir)))
+
+
+def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact built in one plan: the dimensions and the numbered lines share one scan."""
+    from salesmart.plans import star_build
+
+    lines, files = read_feed(spark, tables_dir)
+    ingested = feed.ingest_order_extract(lines, files)
+    return star_build.build_fact_sales(
+        ingested,
+        star_build.build_dim_customer(ingested),
+        star_build.build_dim_product(ingested),
+        star_build.build_dim_shipment(ingested),
+    )
+
+
+def warehouse_full_refresh(
+    spark: SparkSession, tables_dir: str, database: str = "salesmart"
+) -> DataFrame:
+    """Rebuild, check and publish the star in ``database``; rows per stage and table."""
+    from salesmart.plans import warehouse
+
+    lines, files = read_feed(spark, tables_dir)
+    return warehouse.warehouse_full_refresh(spark, lines, files, database)
+
+
+def export_order_lines_csv(
+    spark: SparkSession, tables_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write valid lines as a headed CSV folder and return the folder read back."""
+    from salesmart.session import fresh_folder
+    from salesmart.sources import read_lines_csv, write_lines_csv
+
+    target = target or fresh_folder(spark, "order-lines-csv")
+    write_lines_csv(feed.valid_lines(*read_feed(spark, tables_dir)), target)
+    return read_lines_csv(spark, target)
+
+
+# Star quality and storage
+
+
+def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+
+    return quality.check_star_constraints(read_star(spark, tables_dir))
+
+
+def quarantine_orphan_facts(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Orphan facts, written to a quarantine table and returned as written."""
+    from salesmart.plans import quality
+    from salesmart.plans.quarantine import write_quarantine
+
+    path = write_quarantine(
+        spark, quality.quarantine_orphan_facts(read_star(spark, tables_dir)), "orphan-facts", quarantine_dir
+    )
+    return spark.read.parquet(path)
+
+
+def duplicate_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+
+    return quality.duplicate_facts(read_star(spark, tables_dir).sales)
+
+
+def kpi_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+
+    return quality.kpi_consistency_check(read_star(spark, tables_dir))
+
+
+def region_attribution_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+
+    return quality.region_attribution_gap(feed.valid_lines(*read_feed(spark, tables_dir)))
+
+
+def write_partitioned_fact(
+    spark: SparkSession, tables_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the fact partitioned by order year and return the folder read back."""
+    from salesmart.plans import warehouse
+    from salesmart.session import fresh_folder
+
+    target = target or fresh_folder(spark, "partitioned-fact")
+    warehouse.write_partitioned_fact(read_star(spark, tables_dir).sales, target)
+    return warehouse.read_partitioned_fact(spark, target)
+
+
+def register_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import warehouse
+
+    return warehouse.register_kpi_views(spark, read_star(spark, tables_dir))
+
+
+# Approximate dashboard reports
+
+
+def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import approx
+
+    lines = feed.valid_lines(*read_feed(spark, tables_dir), columns=["order_date", "customer_id"])
+    return approx.approx_monthly_customers(lines)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import approx
+
+    lines = feed.valid_lines(*read_feed(spark, tables_dir), columns=["product_id", "sales"])
+    return approx.approx_top_products(lines)
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.plans import approx
+
+    star = read_star(spark, tables_dir)
+    return approx.order_value_percentiles(star.sales.join(star.customer, "customer_key"))

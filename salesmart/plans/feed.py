@@ -241,3 +241,14 @@ SELECT source_file, source_row, order_id, order_date, ship_date, ship_mode, cust
 FROM v
 """
 )
+
+EXPORT_ORDER_LINES_CSV_SQL = (
+    "WITH v AS ("
+    + VALID_LINES_SQL
+    + """)
+SELECT order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, city, state,
+  region, product_id, category, sub_category, product_name, sales, quantity, discount, profit,
+  unit_price
+FROM v
+"""
+)

@@ -414,3 +414,25 @@ FROM dw_sales s JOIN dw_shipment m ON s.shipment_key = m.shipment_key
 JOIN dw_date d ON s.order_date_key = d.date_key
 GROUP BY 1, 2
 """
+
+
+def _lines_monthly_sql() -> str:
+    from salesmart.plans.feed import VALID_LINES_SQL
+
+    return (
+        "WITH v AS ("
+        + VALID_LINES_SQL
+        + """)
+SELECT year(order_date)::INT AS year, month(order_date)::INT AS month_num,
+  monthname(order_date) AS month_name,
+  count(DISTINCT order_id)::BIGINT AS total_orders, sum(quantity)::BIGINT AS total_units,
+  round(sum(sales), 2)::DOUBLE AS total_revenue, round(sum(profit), 2)::DOUBLE AS total_profit,
+  CASE WHEN sum(sales) = 0 THEN NULL
+    ELSE round(sum(profit)::DECIMAL(38,10) * 100 / sum(sales), 2)::DOUBLE END AS profit_margin_pct,
+  round(sum(sales)::DECIMAL(38,10) / count(*), 2)::DOUBLE AS avg_order_value
+FROM v GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+    )
+
+
+LINES_MONTHLY_KPI_SQL = _lines_monthly_sql()
