@@ -122,17 +122,25 @@ def merge_dimension(existing: DataFrame, lines: DataFrame, table: str) -> DataFr
     return existing.unionByName(new_members(existing, lines, table))
 
 
-def append_dimension(spark: SparkSession, warehouse_dir: str, lines: DataFrame, table: str) -> int:
-    """Append a dimension's new members to its stored folder; returns how many."""
+def append_dimension(spark: SparkSession, warehouse_dir: str, lines: DataFrame, table: str) -> None:
+    """Append a dimension's new members to its stored folder (existing files untouched)."""
     existing = read_table(spark, warehouse_dir, table)
     added = new_members(existing, lines, table)
-    staged = fresh_folder(spark, f"{table}-members")
-    added.write.mode("errorifexists").parquet(staged)
-    members = spark.read.schema(STAR_SCHEMAS[table]).parquet(staged)
-    count = members.count()
-    if count:
-        members.write.mode("append").parquet(table_path(warehouse_dir, table))
-    return count
+    added.write.mode("append").parquet(table_path(warehouse_dir, table))
+
+
+def top_keys(spark: SparkSession, warehouse_dir: str) -> dict[str, int]:
+    """Largest stored key of each dimension and of the fact, in one small job."""
+    parts = [
+        read_table(spark, warehouse_dir, table).agg(
+            F.lit(table).alias("t"), F.coalesce(F.max(key), F.lit(0)).cast("long").alias("k")
+        )
+        for table, key in [("dw_sales", "sale_id")] + [(t, d[1]) for t, d in DIMENSIONS.items()]
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r.t: int(r.k) for r in out.collect()}
 
 
 def _lookup(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
@@ -165,21 +173,17 @@ def load_pending_extracts(
     todo.write.mode("errorifexists").parquet(staged_lines)
     lines = spark.read.parquet(staged_lines)
 
-    before = {t: _lookup(spark, warehouse_dir, t) for t in DIMENSIONS}
-    known = {t: df.select(DIMENSIONS[t][0], F.lit(False).alias("_known")) for t, df in before.items()}
+    top = top_keys(spark, warehouse_dir)
     for table in DIMENSIONS:
         append_dimension(spark, warehouse_dir, lines, table)
-    after = {t: _lookup(spark, warehouse_dir, t) for t in DIMENSIONS}
 
-    top_sale = read_table(spark, warehouse_dir, "dw_sales").agg(
-        F.coalesce(F.max("sale_id"), F.lit(0)).cast("long").alias("_top")
+    facts = number_rows(lines, FEED_ORDER, "_rank").withColumn(
+        "_top", F.lit(top["dw_sales"]).cast("long")
     )
-    numbered = number_rows(lines, FEED_ORDER, "_rank").crossJoin(top_sale)
-    facts = numbered
+    flags = {"dw_customer": "new_customer", "dw_product": "new_product", "dw_shipment": "new_mode"}
     for table, (natural, surrogate, _) in DIMENSIONS.items():
-        facts = facts.join(after[table], natural).join(known[table], natural, "left")
-        flag = {"dw_customer": "new_customer", "dw_product": "new_product", "dw_shipment": "new_mode"}[table]
-        facts = facts.withColumn(flag, F.col("_known").isNull()).drop("_known")
+        facts = facts.join(_lookup(spark, warehouse_dir, table), natural)
+        facts = facts.withColumn(flags[table], F.col(surrogate) > F.lit(top[table]))
     facts = facts.select(
         "source_file",
         "source_row",

@@ -1,0 +1,95 @@
+"""Each query matches its reference SQL (run by DuckDB) on sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+import compare
+from salesmart import jobs
+from salesmart.plans import analyses, feed, feed_audit, measures, quality, reports, star_build, warehouse
+
+CASES = {
+    "ingest_order_extract": (jobs.ingest_order_extract, feed.INGEST_ORDER_EXTRACT_SQL),
+    "validate_order_lines": (jobs.validate_order_lines, feed.VALIDATE_ORDER_LINES_SQL),
+    "validation_summary": (jobs.validation_summary, feed.VALIDATION_SUMMARY_SQL),
+    "derive_line_keys": (jobs.derive_line_keys, feed.DERIVE_LINE_KEYS_SQL),
+    "export_order_lines_csv": (jobs.export_order_lines_csv, feed.EXPORT_ORDER_LINES_CSV_SQL),
+    "reconcile_extract_manifest": (jobs.reconcile_extract_manifest, feed_audit.RECONCILE_EXTRACT_MANIFEST_SQL),
+    "extract_backlog": (jobs.extract_backlog, feed_audit.EXTRACT_BACKLOG_SQL),
+    "resent_lines": (jobs.resent_lines, feed_audit.RESENT_LINES_SQL),
+    "late_line_profile": (jobs.late_line_profile, feed_audit.LATE_LINE_PROFILE_SQL),
+    "customer_attribute_conflicts": (jobs.customer_attribute_conflicts, feed_audit.CUSTOMER_ATTRIBUTE_CONFLICTS_SQL),
+    "product_name_conflicts": (jobs.product_name_conflicts, feed_audit.PRODUCT_NAME_CONFLICTS_SQL),
+    "profile_order_lines": (jobs.profile_order_lines, analyses.PROFILE_ORDER_LINES_SQL),
+    "monthly_trend": (jobs.monthly_trend, analyses.MONTHLY_TREND_SQL),
+    "peak_month": (jobs.peak_month, analyses.PEAK_MONTH_SQL),
+    "region_revenue": (jobs.region_revenue, analyses.REGION_REVENUE_SQL),
+    "category_performance": (jobs.category_performance, analyses.CATEGORY_PERFORMANCE_SQL),
+    "subcategory_margin": (jobs.subcategory_margin, analyses.SUBCATEGORY_MARGIN_SQL),
+    "segment_share": (jobs.segment_share, analyses.SEGMENT_SHARE_SQL),
+    "annual_growth": (jobs.annual_growth, analyses.ANNUAL_GROWTH_SQL),
+    "kpi_summary": (jobs.kpi_summary, analyses.KPI_SUMMARY_SQL),
+    "lines_monthly_kpi": (jobs.lines_monthly_kpi, reports.LINES_MONTHLY_KPI_SQL),
+    "monthly_kpi": (jobs.monthly_kpi, reports.MONTHLY_KPI_SQL),
+    "region_kpi": (jobs.region_kpi, reports.REGION_KPI_SQL),
+    "category_kpi": (jobs.category_kpi, reports.CATEGORY_KPI_SQL),
+    "segment_kpi": (jobs.segment_kpi, reports.SEGMENT_KPI_SQL),
+    "top_products": (jobs.top_products, reports.TOP_PRODUCTS_SQL),
+    "top_customers": (jobs.top_customers, reports.TOP_CUSTOMERS_SQL),
+    "yoy_growth": (jobs.yoy_growth, reports.YOY_GROWTH_SQL),
+    "annual_kpi": (jobs.annual_kpi, reports.ANNUAL_KPI_SQL),
+    "shipping_delay_kpi": (jobs.shipping_delay_kpi, reports.SHIPPING_DELAY_KPI_SQL),
+    "profit_margin_or_zero": (jobs.profit_margin_or_zero, measures.PROFIT_MARGIN_OR_ZERO_SQL),
+    "profit_margin": (jobs.profit_margin, measures.PROFIT_MARGIN_SQL),
+    "avg_order_value": (jobs.avg_order_value, measures.AVG_ORDER_VALUE_SQL),
+    "mom_growth": (jobs.mom_growth, measures.MOM_GROWTH_SQL),
+    "revenue_per_customer": (jobs.revenue_per_customer, measures.REVENUE_PER_CUSTOMER_SQL),
+    "kpi_cards": (jobs.kpi_cards, measures.KPI_CARDS_SQL),
+    "month_of_year_totals": (jobs.month_of_year_totals, measures.MONTH_OF_YEAR_TOTALS_SQL),
+    "build_dim_date": (jobs.build_dim_date, star_build.BUILD_DIM_DATE_SQL),
+    "build_dense_dim_date": (jobs.build_dense_dim_date, star_build.BUILD_DENSE_DIM_DATE_SQL),
+    "build_dim_customer": (jobs.build_dim_customer, star_build.BUILD_DIM_CUSTOMER_SQL),
+    "build_dim_product": (jobs.build_dim_product, star_build.BUILD_DIM_PRODUCT_SQL),
+    "build_dim_shipment": (jobs.build_dim_shipment, star_build.BUILD_DIM_SHIPMENT_SQL),
+    "build_fact_sales": (jobs.build_fact_sales, star_build.BUILD_FACT_SALES_SQL),
+    "check_star_constraints": (jobs.check_star_constraints, quality.CHECK_STAR_CONSTRAINTS_SQL),
+    "quarantine_orphan_facts": (jobs.quarantine_orphan_facts, quality.QUARANTINE_ORPHAN_FACTS_SQL),
+    "duplicate_facts": (jobs.duplicate_facts, quality.DUPLICATE_FACTS_SQL),
+    "kpi_consistency_check": (jobs.kpi_consistency_check, quality.KPI_CONSISTENCY_CHECK_SQL),
+    "region_attribution_gap": (jobs.region_attribution_gap, quality.REGION_ATTRIBUTION_GAP_SQL),
+    "write_partitioned_fact": (jobs.write_partitioned_fact, warehouse.WRITE_PARTITIONED_FACT_SQL),
+    "register_kpi_views": (jobs.register_kpi_views, warehouse.REGISTER_KPI_VIEWS_SQL),
+}
+ORDERED = {"monthly_kpi", "lines_monthly_kpi", "yoy_growth", "top_products", "top_customers", "month_of_year_totals",
+           "monthly_trend", "subcategory_margin", "annual_growth", "category_performance"}
+
+
+@pytest.fixture(scope="module")
+def ducks():
+    cache = {}
+
+    def get(path):
+        if path not in cache:
+            cache[path] = compare.duck(path)
+        return cache[path]
+
+    return get
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, ducks, tables_dir, name):
+    job, sql = CASES[name]
+    compare.assert_same(job(spark, tables_dir), ducks(tables_dir), sql, ordered=name in ORDERED)
+
+
+def test_full_refresh_counts_and_publication(spark, ducks, sf001):
+    db = "refresh_test"
+    counts = jobs.warehouse_full_refresh(spark, sf001, db)
+    compare.assert_same(counts, ducks(sf001), warehouse.WAREHOUSE_FULL_REFRESH_SQL)
+    # The published names read the new version, and the KPI views answer SQL.
+    published = {r.table_name: r.row_count for r in counts.collect()}
+    assert spark.table(f"{db}.dw_sales").count() == published["fact_sales"]
+    assert spark.sql("SELECT count(*) FROM vw_monthly_kpi").first()[0] > 0
+    # A second run over the same input gives the same counts.
+    again = {r.table_name: r.row_count for r in jobs.warehouse_full_refresh(spark, sf001, db).collect()}
+    assert again == published
