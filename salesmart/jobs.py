@@ -114,7 +114,8 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lines_monthly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.lines_monthly_kpi(feed.derive_line_keys(*read_feed(spark, tables_dir)))
+    columns = ["order_date", "order_id", "quantity", "sales", "profit"]
+    return reports.lines_monthly_kpi(feed.valid_lines(*read_feed(spark, tables_dir), columns=columns))
 
 
 # KPI reports over the stored star
@@ -193,31 +194,35 @@ def month_of_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import star_build
 
-    return star_build.build_dim_date(feed.valid_lines(*read_feed(spark, tables_dir)))
+    lines = feed.valid_lines(*read_feed(spark, tables_dir), columns=["order_date", "ship_date"])
+    return star_build.build_dim_date(lines)
 
 
 def build_dense_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import star_build
 
-    return star_build.build_dense_dim_date(feed.valid_lines(*read_feed(spark, tables_dir)))
+    lines = feed.valid_lines(*read_feed(spark, tables_dir), columns=["order_date", "ship_date"])
+    return star_build.build_dense_dim_date(lines)
 
 
 def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import star_build
 
-    return star_build.build_dim_customer(feed.valid_lines(*read_feed(spark, tables_dir)))
+    columns = ["customer_id", *star_build.CUSTOMER_ATTRIBUTES]
+    return star_build.build_dim_customer(feed.valid_lines(*read_feed(spark, tables_dir), columns=columns))
 
 
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import star_build
 
-    return star_build.build_dim_product(feed.valid_lines(*read_feed(spark, tables_dir)))
+    columns = ["product_id", *star_build.PRODUCT_ATTRIBUTES]
+    return star_build.build_dim_product(feed.valid_lines(*read_feed(spark, tables_dir), columns=columns))
 
 
 def build_dim_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import star_build
 
-    return star_build.build_dim_shipment(feed.valid_lines(*read_feed(spark, tables_dir)))
+    return star_build.build_dim_shipment(feed.valid_lines(*read_feed(spark, tables_dir), columns=["ship_mode"]))
 
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +298,8 @@ def kpi_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_attribution_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import quality
 
-    return quality.region_attribution_gap(feed.valid_lines(*read_feed(spark, tables_dir)))
+    columns = ["customer_id", "region", "sales"]
+    return quality.region_attribution_gap(feed.valid_lines(*read_feed(spark, tables_dir), columns=columns))
 
 
 def write_partitioned_fact(

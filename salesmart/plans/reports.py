@@ -280,7 +280,7 @@ def shipping_delay_kpi(star: Star) -> DataFrame:
 
 
 def lines_monthly_kpi(keyed_lines: DataFrame) -> DataFrame:
-    """The monthly KPI report computed straight from valid keyed lines.
+    """The monthly KPI report computed straight from valid lines.
 
     The date dimension built from these lines holds every order date, so its
     calendar columns equal those computed from order_date directly; deriving
