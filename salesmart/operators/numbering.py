@@ -20,8 +20,9 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` numbering rows 1..n by ascending ``order``.
 
-    ``order`` must be non-null and unique per row (within each ``within``
-    group, where numbering restarts); its last column must be integral. A
+    ``order`` and ``within`` must be non-null, and ``order`` unique per row
+    within each ``within`` group, where numbering restarts; the last order
+    column must be integral. A
     global ``row_number`` would move every row into one task. Instead rows
     are cut into buckets of at most ``bucket_rows`` by the leading order
     columns and the integral last column; each bucket is numbered by its own
@@ -46,7 +47,10 @@ def number_rows(
 
     in_bucket = Window.partitionBy(*cells).orderBy(minor)
     ranked = tagged.withColumn("_nr", F.row_number().over(in_bucket))
-    cond = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(cells)]
+    # Plain equality on the window's own partition columns: the numbered
+    # rows are already partitioned by them, so only the small offsets table
+    # moves for this join.
+    cond = [F.col(c) == F.col(f"_o{i}") for i, c in enumerate(cells)]
     joined = ranked.join(offsets, cond, "inner")
     return joined.select(
         *df.columns,

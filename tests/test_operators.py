@@ -20,13 +20,13 @@ def test_number_rows_matches_a_sort(spark):
 
 
 def test_number_rows_restarts_within_groups(spark):
-    rows = [("a", 1, 10), ("a", 1, 2), ("b", 5, 1), ("a", 0, 99), ("b", 2, 3), (None, 1, 1), (None, 1, 0)]
+    rows = [("a", 1, 10), ("a", 1, 2), ("b", 5, 1), ("a", 0, 99), ("b", 2, 3), ("", 1, 1), ("", 1, 0)]
     df = spark.createDataFrame(rows, "g string, b long, r int")
     got = number_rows(df, ["b", "r"], "n", within=["g"], bucket_rows=2).collect()
     assert {(r.g, r.b, r.r): r.n for r in got} == {
         ("a", 0, 99): 1, ("a", 1, 2): 2, ("a", 1, 10): 3,
         ("b", 2, 3): 1, ("b", 5, 1): 2,
-        (None, 1, 0): 1, (None, 1, 1): 2,
+        ("", 1, 0): 1, ("", 1, 1): 2,
     }
 
 
