@@ -76,16 +76,37 @@ def facts_by_customer(star: Star) -> DataFrame:
     return star.sales.join(star.customer, "customer_key")
 
 
+def customer_orders(star: Star) -> DataFrame:
+    """Facts reduced to one row per (customer_key, order_id), with their customer row.
+
+    The reports by customer attribute count distinct orders and customers,
+    which Spark evaluates by expanding each input row once per distinct
+    count. Summing to order grain first (a partial aggregation: an order's
+    lines sit together in the feed) shrinks both that expansion and the
+    dimension join to one row per order.
+    """
+    per_order = star.sales.groupBy("customer_key", "order_id").agg(
+        F.sum("sales").alias("_order_sales"),
+        F.sum("profit").alias("_order_profit"),
+        F.count(F.lit(1)).alias("_order_facts"),
+    )
+    return per_order.join(star.customer, "customer_key")
+
+
+def _customer_report(star: Star, attribute: str) -> DataFrame:
+    return customer_orders(star).groupBy(attribute).agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct("customer_key").alias("unique_customers"),
+        F.sum("_order_sales").alias("_revenue"),
+        F.sum("_order_profit").alias("_profit"),
+        F.sum("_order_facts").alias("_facts"),
+    )
+
+
 def region_kpi(star: Star) -> DataFrame:
     """Orders, customers, revenue, profit and margin per stored customer region."""
     return (
-        facts_by_customer(star)
-        .groupBy("region")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_key").alias("unique_customers"),
-            *_revenue_profit(),
-        )
+        _customer_report(star, "region")
         .select(
             "region",
             "total_orders",
@@ -126,14 +147,7 @@ def category_kpi(star: Star) -> DataFrame:
 def segment_kpi(star: Star) -> DataFrame:
     """Customers, orders, revenue, profit and mean line value per stored segment."""
     return (
-        facts_by_customer(star)
-        .groupBy("segment")
-        .agg(
-            F.count_distinct("customer_key").alias("unique_customers"),
-            F.count_distinct("order_id").alias("total_orders"),
-            *_revenue_profit(),
-            F.count(F.lit(1)).alias("_facts"),
-        )
+        _customer_report(star, "segment")
         .select(
             "segment",
             "unique_customers",
