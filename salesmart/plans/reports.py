@@ -71,11 +71,6 @@ def monthly_kpi(star: Star) -> DataFrame:
     )
 
 
-def facts_by_customer(star: Star) -> DataFrame:
-    """Facts with their customer row (inner join on customer_key)."""
-    return star.sales.join(star.customer, "customer_key")
-
-
 def customer_orders(star: Star) -> DataFrame:
     """Facts reduced to one row per (customer_key, order_id), with their customer row.
 
