@@ -226,16 +226,19 @@ def build_dim_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact built in one plan: the dimensions and the numbered lines share one scan."""
+    """The fact built in one plan from the feed, with the dimensions it keys into."""
     from salesmart.plans import star_build
 
     lines, files = read_feed(spark, tables_dir)
-    ingested = feed.ingest_order_extract(lines, files)
+    valid = feed.valid_lines(lines, files)
+    ingested = feed.number_in_feed_order(valid)
+    # Dimensions read the valid lines before numbering: feed order is
+    # (batch_id, source_row) either way, and the numbering stays one branch.
     return star_build.build_fact_sales(
         ingested,
-        star_build.build_dim_customer(ingested),
-        star_build.build_dim_product(ingested),
-        star_build.build_dim_shipment(ingested),
+        star_build.build_dim_customer(valid),
+        star_build.build_dim_product(valid),
+        star_build.build_dim_shipment(valid),
     )
 
 

@@ -102,9 +102,12 @@ def ingest_order_extract(order_lines: DataFrame, extract_files: DataFrame) -> Da
     parallel buckets (see ``number_rows``), so one huge file does not end up
     in a single task.
     """
-    valid = valid_lines(order_lines, extract_files)
-    numbered = number_rows(valid, ["batch_id", "source_row"], "feed_seq")
-    return numbered.select(*INGEST_COLUMNS)
+    return number_in_feed_order(valid_lines(order_lines, extract_files))
+
+
+def number_in_feed_order(valid: DataFrame) -> DataFrame:
+    """Add feed_seq to valid lines (batch_id, then source_row) in ingest column order."""
+    return number_rows(valid, ["batch_id", "source_row"], "feed_seq").select(*INGEST_COLUMNS)
 
 
 def with_line_keys(lines: DataFrame) -> DataFrame:
