@@ -176,7 +176,7 @@ def profile_order_lines(order_lines: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the tables registered as views of their names.
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 MONTHLY_TREND_SQL = """
 SELECT strftime(order_date, '%Y-%m') AS year_month,
   coalesce(sum(sales), 0)::DECIMAL(22,2) AS revenue, coalesce(sum(profit), 0)::DECIMAL(22,2) AS profit

@@ -1,6 +1,6 @@
 """The landed order-line feed: validation, quarantine and ingestion.
 
-A line is judged once per (source_file, source_row): a file landed twice
+A line is checked once per (source_file, source_row): a file landed twice
 repeats its lines exactly. A line is valid when its required fields are
 present, every string fits its declared length and its file is listed in
 the manifest. Valid lines are numbered in feed order (manifest batch, then
@@ -75,24 +75,24 @@ def valid_lines(
     """Valid lines, once each, with batch_id and the chosen columns.
 
     Validity is decided row by row before the deduplicating shuffle (copies
-    are identical, so they are judged alike), which lets the shuffle carry
+    are identical, so they are checked alike), which lets the shuffle carry
     only valid lines and only the columns the caller needs.
     """
-    judged = attach_batch(order_lines, extract_files).where(is_valid())
-    return take_once(judged, ["batch_id", *columns])
+    checked = attach_batch(order_lines, extract_files).where(is_valid())
+    return take_once(checked, ["batch_id", *columns])
 
 
-def judged_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
+def checked_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     """Every landed line once, with batch_id and its array of broken rules."""
-    judged = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
-    return take_once(judged)
+    checked = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
+    return take_once(checked)
 
 
 def quarantined_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     """Invalid lines once each, all fields unchanged, with the rules they break."""
-    judged = attach_batch(order_lines, extract_files).where(~is_valid())
-    judged = judged.withColumn("rules", broken_rules())
-    return take_once(judged, ["batch_id", *LANDING_COLUMNS, *EXTRACT_COLUMNS, "rules"])
+    checked = attach_batch(order_lines, extract_files).where(~is_valid())
+    checked = checked.withColumn("rules", broken_rules())
+    return take_once(checked, ["batch_id", *LANDING_COLUMNS, *EXTRACT_COLUMNS, "rules"])
 
 
 def ingest_order_extract(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
@@ -129,9 +129,9 @@ def derive_line_keys(order_lines: DataFrame, extract_files: DataFrame) -> DataFr
 
 def validate_order_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     """One row per (source_file, source_row, rule) that a landed line breaks."""
-    judged = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
-    judged = judged.where(F.size("rules") > 0)
-    once = take_once(judged, ["rules"])
+    checked = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
+    checked = checked.where(F.size("rules") > 0)
+    once = take_once(checked, ["rules"])
     return once.select(*LINE_KEY, F.explode("rules").alias("rule"))
 
 
@@ -142,8 +142,8 @@ def validation_summary(order_lines: DataFrame, extract_files: DataFrame) -> Data
     'total' and 0 or 1 to 'invalid', and a single partial aggregation sums
     them, so files with no invalid line still get an 'invalid' row of 0.
     """
-    judged = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
-    once = take_once(judged, ["rules"])
+    checked = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
+    once = take_once(checked, ["rules"])
     tallies = F.concat(
         F.transform("rules", lambda r: F.struct(r.alias("rule"), F.lit(1).alias("n"))),
         F.array(
@@ -158,34 +158,34 @@ def validation_summary(order_lines: DataFrame, extract_files: DataFrame) -> Data
     return exploded.groupBy("source_file", "rule").agg(F.sum("n").cast("long").alias("lines"))
 
 
-# DuckDB reference SQL over the tables registered as views of their names.
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 VALIDATE_ORDER_LINES_SQL = """
 WITH once AS (SELECT DISTINCT * FROM order_lines),
-judged AS (
+checked AS (
   SELECT o.*, f.batch_id FROM once o LEFT JOIN extract_files f ON o.source_file = f.file_name
 ),
 rules AS (
-  SELECT source_file, source_row, 'null:order_id' AS rule FROM judged WHERE order_id IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:order_date' FROM judged WHERE order_date IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:ship_date' FROM judged WHERE ship_date IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:ship_mode' FROM judged WHERE ship_mode IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:customer_id' FROM judged WHERE customer_id IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:product_id' FROM judged WHERE product_id IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:sales' FROM judged WHERE sales IS NULL
-  UNION ALL SELECT source_file, source_row, 'null:quantity' FROM judged WHERE quantity IS NULL
-  UNION ALL SELECT source_file, source_row, 'length:order_id' FROM judged WHERE length(order_id) > 30
-  UNION ALL SELECT source_file, source_row, 'length:ship_mode' FROM judged WHERE length(ship_mode) > 30
-  UNION ALL SELECT source_file, source_row, 'length:customer_id' FROM judged WHERE length(customer_id) > 20
-  UNION ALL SELECT source_file, source_row, 'length:customer_name' FROM judged WHERE length(customer_name) > 100
-  UNION ALL SELECT source_file, source_row, 'length:segment' FROM judged WHERE length(segment) > 30
-  UNION ALL SELECT source_file, source_row, 'length:city' FROM judged WHERE length(city) > 100
-  UNION ALL SELECT source_file, source_row, 'length:state' FROM judged WHERE length(state) > 100
-  UNION ALL SELECT source_file, source_row, 'length:region' FROM judged WHERE length(region) > 20
-  UNION ALL SELECT source_file, source_row, 'length:product_id' FROM judged WHERE length(product_id) > 30
-  UNION ALL SELECT source_file, source_row, 'length:product_name' FROM judged WHERE length(product_name) > 200
-  UNION ALL SELECT source_file, source_row, 'length:category' FROM judged WHERE length(category) > 50
-  UNION ALL SELECT source_file, source_row, 'length:sub_category' FROM judged WHERE length(sub_category) > 50
-  UNION ALL SELECT source_file, source_row, 'unknown_file' FROM judged WHERE batch_id IS NULL
+  SELECT source_file, source_row, 'null:order_id' AS rule FROM checked WHERE order_id IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:order_date' FROM checked WHERE order_date IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:ship_date' FROM checked WHERE ship_date IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:ship_mode' FROM checked WHERE ship_mode IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:customer_id' FROM checked WHERE customer_id IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:product_id' FROM checked WHERE product_id IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:sales' FROM checked WHERE sales IS NULL
+  UNION ALL SELECT source_file, source_row, 'null:quantity' FROM checked WHERE quantity IS NULL
+  UNION ALL SELECT source_file, source_row, 'length:order_id' FROM checked WHERE length(order_id) > 30
+  UNION ALL SELECT source_file, source_row, 'length:ship_mode' FROM checked WHERE length(ship_mode) > 30
+  UNION ALL SELECT source_file, source_row, 'length:customer_id' FROM checked WHERE length(customer_id) > 20
+  UNION ALL SELECT source_file, source_row, 'length:customer_name' FROM checked WHERE length(customer_name) > 100
+  UNION ALL SELECT source_file, source_row, 'length:segment' FROM checked WHERE length(segment) > 30
+  UNION ALL SELECT source_file, source_row, 'length:city' FROM checked WHERE length(city) > 100
+  UNION ALL SELECT source_file, source_row, 'length:state' FROM checked WHERE length(state) > 100
+  UNION ALL SELECT source_file, source_row, 'length:region' FROM checked WHERE length(region) > 20
+  UNION ALL SELECT source_file, source_row, 'length:product_id' FROM checked WHERE length(product_id) > 30
+  UNION ALL SELECT source_file, source_row, 'length:product_name' FROM checked WHERE length(product_name) > 200
+  UNION ALL SELECT source_file, source_row, 'length:category' FROM checked WHERE length(category) > 50
+  UNION ALL SELECT source_file, source_row, 'length:sub_category' FROM checked WHERE length(sub_category) > 50
+  UNION ALL SELECT source_file, source_row, 'unknown_file' FROM checked WHERE batch_id IS NULL
 )
 SELECT source_file, source_row, rule FROM rules
 """

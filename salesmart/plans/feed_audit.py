@@ -182,7 +182,7 @@ def product_name_conflicts(order_lines: DataFrame, extract_files: DataFrame) ->
     )
 
 
-# DuckDB reference SQL over the tables registered as views of their names.
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 RECONCILE_EXTRACT_MANIFEST_SQL = """
 WITH per_row AS (SELECT source_file, source_row, count(*) AS c FROM order_lines GROUP BY 1, 2),
 landed AS (SELECT source_file, count(*) AS landed_rows, max(c) AS copies FROM per_row GROUP BY 1),

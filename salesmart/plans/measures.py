@@ -125,7 +125,7 @@ def month_of_year_totals(monthly: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the tables registered as views of their names.
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 PROFIT_MARGIN_OR_ZERO_SQL = """
 SELECT p.category, CASE WHEN coalesce(sum(s.sales), 0) = 0 THEN 0.0
   ELSE sum(s.profit)::DOUBLE * 100 / sum(s.sales)::DOUBLE END AS margin_pct

@@ -321,7 +321,7 @@ def lines_monthly_kpi(keyed_lines: DataFrame) -> DataFrame:
     ).orderBy("year", "month_num")
 
 
-# DuckDB reference SQL over the tables registered as views of their names. DuckDB
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names. DuckDB
 # divides decimals as doubles, so ratios round through exact integer arithmetic.
 MONTHLY_KPI_SQL = """
 SELECT d.year::INT AS year, d.month_num::INT AS month_num, d.month_name,

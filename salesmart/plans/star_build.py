@@ -109,7 +109,7 @@ def build_fact_sales(
     return keyed.select(*DW_SALES.fieldNames())
 
 
-# DuckDB reference SQL over the tables registered as views of their names.
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 def _valid_cte() -> str:
     from salesmart.plans.feed import INGEST_ORDER_EXTRACT_SQL
 

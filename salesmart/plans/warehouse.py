@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators import number_rows
 from salesmart.plans import reports, star_build
-from salesmart.plans.feed import INGEST_COLUMNS, judged_lines
+from salesmart.plans.feed import INGEST_COLUMNS, checked_lines
 from salesmart.plans.quality import check_star_constraints
 from salesmart.schemas import DW_SALES, STAR_SCHEMAS
 from salesmart.session import fresh_folder
@@ -145,9 +145,9 @@ def warehouse_full_refresh(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts: dict[str, Observation] = {}
 
-    judged, counts["extracted"] = _counted(judged_lines(order_lines, extract_files), "extracted")
-    judged.write.mode("errorifexists").parquet(f"{staging}/judged")
-    staged = spark.read.parquet(f"{staging}/judged")
+    checked, counts["extracted"] = _counted(checked_lines(order_lines, extract_files), "extracted")
+    checked.write.mode("errorifexists").parquet(f"{staging}/checked")
+    staged = spark.read.parquet(f"{staging}/checked")
 
     bad, counts["quarantined"] = _counted(staged.where(F.size("rules") > 0), "quarantined")
     bad.write.mode("errorifexists").saveAsTable(f"`{database}`.`quarantine_lines__{version}`")
@@ -183,7 +183,7 @@ def warehouse_full_refresh(
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-# DuckDB reference SQL over the tables registered as views of their names.
+# DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 WRITE_PARTITIONED_FACT_SQL = """
 SELECT *, (order_date_key // 10000)::INT AS order_year FROM dw_sales
 """

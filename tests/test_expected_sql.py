@@ -1,4 +1,4 @@
-"""Each query matches its reference SQL (run by DuckDB) on sf0.01 and on the odd tables."""
+"""Each query matches its expected-result SQL (run by DuckDB) on sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def ducks():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, ducks, tables_dir, name):
+def test_matches_expected_sql(spark, ducks, tables_dir, name):
     job, sql = CASES[name]
     compare.assert_same(job(spark, tables_dir), ducks(tables_dir), sql, ordered=name in ORDERED)
 
