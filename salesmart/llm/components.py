@@ -1,0 +1,50 @@
+"""Connected components of links, by rounds of joins that each shorten all paths."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is the smallest node.
+
+    Each round hangs all neighbours of a node below the smallest of them,
+    first for larger neighbours and then for smaller ones, so paths shrink to
+    stars in about log(nodes) rounds. Rounds are checkpointed in the shared
+    folder. A node with very many links only meets partial minima and a join
+    that adaptive execution can split. Null nodes and self-links give nothing.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = (
+        links.where("a <> b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy(F.col("a").alias("n")).agg(F.least(F.min("a"), F.min("b")).alias("low"))
+        # Larger neighbours of a node go below the smallest node it sees.
+        hung = both.where("b > a").join(low, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        hung = hung.distinct()
+        # Then a node and its smaller neighbours go below the smallest of these.
+        least = hung.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("k"))
+        again = hung.join(least.where("k > 1"), F.col("a") == F.col("n")).where("b > low")
+        shorter = (
+            least.select(F.col("n").alias("a"), F.col("low").alias("b"))
+            .union(again.select(F.col("b").alias("a"), F.col("low").alias("b")))
+            .distinct()
+            .checkpoint()
+        )
+        # Stars only: no node hangs below two others, and no root hangs below any.
+        bad = shorter.groupBy("a").count().where("count > 1").select("a").union(
+            shorter.select("b").distinct().join(shorter.select("a"), F.col("a") == F.col("b"), "left_semi")
+        )
+        edges = shorter
+        if bad.isEmpty():
+            break
+    roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
