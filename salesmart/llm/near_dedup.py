@@ -244,3 +244,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, unchanged, with one document left of each near-duplicate group.
+
+    The smallest doc_id stays, once. Documents without a doc_id all stay.
+    """
+    gone = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(gone, docs["doc_id"] == F.col("_id"), "left_anti").dropDuplicates(["doc_id", "text"])
