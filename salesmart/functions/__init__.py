@@ -3,6 +3,7 @@
 from salesmart.functions.calendar import calendar_columns, date_key, month_start
 from salesmart.functions.money import (
     divide_or_zero,
+    mean,
     percent,
     round_half_even,
     round_half_up,
@@ -13,6 +14,7 @@ __all__ = [
     "calendar_columns",
     "date_key",
     "divide_or_zero",
+    "mean",
     "month_start",
     "percent",
     "round_half_even",

@@ -21,8 +21,17 @@ def sum_or_zero(c: Column | str) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 x part / whole; null when whole is zero or either side is null."""
-    return F.try_divide(part * F.lit(100), whole)
+    """100 x part / whole of two amounts; null when whole is zero or either side is null.
+
+    Sums of sums are typed so wide that a quotient would keep few decimals and
+    be rounded twice; amounts fit TOTAL.
+    """
+    return F.try_divide(part.cast(TOTAL) * F.lit(100), whole.cast(TOTAL))
+
+
+def mean(total: Column, count: Column) -> Column:
+    """total / count with enough decimals to be rounded once; null when there is nothing to count."""
+    return F.try_divide(total.cast(TOTAL), count.cast("decimal(15,0)"))
 
 
 def divide_or_zero(part: Column, whole: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import percent, round_half_even, sum_or_zero
+from salesmart.functions import mean, percent, round_half_even, sum_or_zero
 from salesmart.operators import take_once
 
 
@@ -121,7 +121,7 @@ def kpi_summary(order_lines: DataFrame) -> DataFrame:
     )
     order_mean = per_order.agg(
         round_half_even(
-            F.try_divide(F.sum("order_sales"), F.count("order_sales")), 2
+            mean(F.sum("order_sales"), F.count("order_sales")), 2
         ).alias("avg_order_value")
     )
 

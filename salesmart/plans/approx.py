@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import month_start
 
-# Relative standard deviation of the distinct-count sketch. HyperLogLog++
-# at 1% keeps errors well inside a 5% allowance; small months are counted
-# exactly by its sparse representation.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's size. At 14 its standard
+# error is 0.8%, and small months are counted all but exactly.
+SKETCH_SIZE = 14
 
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
@@ -25,7 +24,7 @@ def approx_monthly_customers(valid: DataFrame) -> DataFrame:
     """Exact lines and estimated distinct customer ids per order month."""
     return valid.groupBy(month_start(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_SIZE)), F.lit(0)).alias("customers"),
     )
 
 

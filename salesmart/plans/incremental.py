@@ -13,11 +13,11 @@ stop at any point, with no fact written twice, and a repeated load a no-op.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions import date_key
 from salesmart.operators import first_rows, number_rows
@@ -26,12 +26,19 @@ from salesmart.plans.reports import MONTH_KEYS, monthly_kpi
 from salesmart.plans.star_build import CUSTOMER_ATTRIBUTES, FEED_ORDER, PRODUCT_ATTRIBUTES
 from salesmart.schemas import EXTRACT_COLUMNS, STAR_SCHEMAS
 from salesmart.session import fresh_folder
-from salesmart.sources.tables import Star, read_star, read_table, table_path
+from salesmart.sources.tables import Star, read_or_empty, read_star, read_table, table_path
 
 LOAD_LOG = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType())]
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("load_id", T.StringType()),
+    ]
 )
 
+# Largest keys of the stored tables when a load began.
+LOAD_START = "load_id string, started_at timestamp_ntz, keys map<string, long>"
+
 # Columns of an appended fact: its feed location, the fact, and the natural
 # keys with flags for members this load added.
 APPENDED_FACT = T.StructType(
@@ -67,16 +74,9 @@ DIMENSIONS = {
 }
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def read_load_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Files this warehouse has loaded incrementally (empty before the first load)."""
-    return _read_or_empty(spark, table_path(warehouse_dir, "load_log"), LOAD_LOG)
+    return read_or_empty(spark, table_path(warehouse_dir, "load_log"), LOAD_LOG)
 
 
 def appended_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -117,11 +117,6 @@ def new_members(existing: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     )
 
 
-def merge_dimension(existing: DataFrame, lines: DataFrame, table: str) -> DataFrame:
-    """The merged dimension: every existing row unchanged plus the new members."""
-    return existing.unionByName(new_members(existing, lines, table))
-
-
 def append_dimension(spark: SparkSession, warehouse_dir: str, lines: DataFrame, table: str) -> None:
     """Append a dimension's new members to its stored folder (existing files untouched)."""
     existing = read_table(spark, warehouse_dir, table)
@@ -143,6 +138,22 @@ def top_keys(spark: SparkSession, warehouse_dir: str) -> dict[str, int]:
     return {r.t: int(r.k) for r in out.collect()}
 
 
+def _begin_load(spark: SparkSession, warehouse_dir: str, log: DataFrame) -> tuple[str, dict[str, int]]:
+    """The id and starting keys of this load: those of a load that was stopped, if there is one."""
+    path = table_path(warehouse_dir, "load_start")
+    open_loads = read_or_empty(spark, path, LOAD_START).join(log, "load_id", "left_anti")
+    stopped = open_loads.orderBy(F.desc("started_at")).first()
+    if stopped:
+        return stopped.load_id, dict(stopped["keys"])
+    started = (uuid.uuid4().hex, _now(), top_keys(spark, warehouse_dir))
+    spark.createDataFrame([started], LOAD_START).coalesce(1).write.mode("append").parquet(path)
+    return started[0], started[2]
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
+
+
 def _lookup(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     natural, surrogate, _ = DIMENSIONS[table]
     dim = read_table(spark, warehouse_dir, table)
@@ -157,11 +168,13 @@ def load_pending_extracts(
 ) -> DataFrame:
     """Load every landed, not yet loaded file into the stored star.
 
-    Order of writes: new dimension members, then the facts, then the load
-    log. Lines whose facts an interrupted run already appended are skipped,
-    so a rerun completes the load without writing any fact twice; files in
-    the log are skipped, so a second run appends nothing. Returns the facts
-    of this load's files.
+    Order of writes: the starting keys, new dimension members, the facts, the
+    load log. Lines whose facts an interrupted run already appended are
+    skipped, so a rerun completes the load without writing any fact twice, and
+    it judges which members are new by the keys that the stopped run began
+    with. Files in the log are skipped, so a second run appends nothing. A
+    fact whose member is missing gets a null key. Returns the facts of this
+    load's files.
     """
     log = read_load_log(spark, warehouse_dir)
     files = pending_files(extract_files, log)
@@ -173,16 +186,17 @@ def load_pending_extracts(
     todo.write.mode("errorifexists").parquet(staged_lines)
     lines = spark.read.parquet(staged_lines)
 
-    top = top_keys(spark, warehouse_dir)
+    load_id, top = _begin_load(spark, warehouse_dir, log)
+    last_sale = top_keys(spark, warehouse_dir)["dw_sales"]
     for table in DIMENSIONS:
         append_dimension(spark, warehouse_dir, lines, table)
 
     facts = number_rows(lines, FEED_ORDER, "_rank").withColumn(
-        "_top", F.lit(top["dw_sales"]).cast("long")
+        "_top", F.lit(last_sale).cast("long")
     )
     flags = {"dw_customer": "new_customer", "dw_product": "new_product", "dw_shipment": "new_mode"}
     for table, (natural, surrogate, _) in DIMENSIONS.items():
-        facts = facts.join(_lookup(spark, warehouse_dir, table), natural)
+        facts = facts.join(_lookup(spark, warehouse_dir, table), natural, "left")
         facts = facts.withColumn(flags[table], F.col(surrogate) > F.lit(top[table]))
     facts = facts.select(
         "source_file",
@@ -209,14 +223,18 @@ def load_pending_extracts(
     )
     facts.write.mode("append").parquet(table_path(warehouse_dir, "dw_sales"))
 
-    stamp = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
-    files.select("file_name", stamp.alias("loaded_at")).write.mode("append").parquet(
-        table_path(warehouse_dir, "load_log")
-    )
-    loaded = files.select(F.col("file_name").alias("source_file"))
+    # The log changes below, so the files' names are fixed before.
+    names = [r.file_name for r in files.select("file_name").collect()]
+    _log_files(spark, table_path(warehouse_dir, "load_log"), names, load_id)
+    loaded = spark.createDataFrame([(n,) for n in names], "source_file string")
     return appended_facts(spark, warehouse_dir).join(loaded, "source_file", "left_semi")
 
 
+def _log_files(spark: SparkSession, path: str, names: list[str], load_id: str) -> None:
+    rows = [(name, _now(), load_id) for name in names] or [(None, _now(), load_id)]
+    spark.createDataFrame(rows, LOAD_LOG).coalesce(1).write.mode("append").parquet(path)
+
+
 def upsert_dimension(
     spark: SparkSession,
     order_lines: DataFrame,
@@ -284,11 +302,21 @@ def load_and_refresh(
     warehouse_dir: str,
     report_path: str,
 ) -> DataFrame:
-    """Load pending files, then rewrite only the touched months of the stored report."""
-    new_facts = load_pending_extracts(spark, order_lines, extract_files, warehouse_dir)
+    """Load pending files, then rewrite only the touched months of the stored report.
+
+    Reported files have a log of their own, so after a stop between load and
+    report a rerun refreshes the months that the loaded files touched.
+    """
+    load_pending_extracts(spark, order_lines, extract_files, warehouse_dir)
+    reported = table_path(warehouse_dir, "report_log")
+    waiting = read_load_log(spark, warehouse_dir).join(read_or_empty(spark, reported, LOAD_LOG), "file_name", "left_anti")
+    names = [r.file_name for r in waiting.where("file_name is not null").select("file_name").distinct().collect()]
+    files = spark.createDataFrame([(n,) for n in names], "source_file string")
+    new_facts = appended_facts(spark, warehouse_dir).join(files, "source_file", "left_semi")
     rows = refresh_touched_months(read_star(spark, warehouse_dir), new_facts)
     staged = fresh_folder(spark, "touched-months")
     rows.write.mode("errorifexists").parquet(staged)
     result = spark.read.parquet(staged)
     write_monthly_report(result, report_path, refresh_id_now())
+    _log_files(spark, reported, names, "report")
     return result

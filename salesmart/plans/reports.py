@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import percent, round_half_up
+from salesmart.functions import mean, percent, round_half_up
 from salesmart.sources.tables import Star
 
 MONTH_KEYS = ["year", "month_num", "month_name"]
@@ -28,7 +28,7 @@ def _revenue_profit() -> list[Column]:
 
 
 def _line_mean() -> Column:
-    return F.try_divide(F.col("_revenue"), F.col("_facts"))
+    return mean(F.col("_revenue"), F.col("_facts"))
 
 
 def _margin() -> Column:
@@ -280,7 +280,7 @@ def shipping_delay_kpi(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         round_half_up(F.sum("sales")).alias("total_revenue"),
         round_half_up(
-            F.try_divide(F.sum("ship_days").cast("decimal(38,0)"), F.count("ship_days"))
+            F.try_divide(F.sum("ship_days").cast("decimal(18,0)"), F.count("ship_days"))
         ).alias("avg_ship_days"),
         F.max("ship_days").alias("max_ship_days"),
         F.count_if(F.col("ship_days") < 0).alias("early_lines"),

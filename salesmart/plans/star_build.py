@@ -81,8 +81,8 @@ def build_fact_sales(
 ) -> DataFrame:
     """One fact per ingested line: sale_id is its feed_seq, with date and member keys.
 
-    The three key lookups are inner equi-joins on the natural keys (every
-    valid line has all three, and every one is in its dimension). Spark
+    The three key lookups keep every line: one whose member is missing from
+    its dimension gets a null key, which the constraint check reports. Spark
     broadcasts a dimension that is small at run time and otherwise
     shuffle-joins it, splitting a hot customer's partition.
     """
@@ -102,9 +102,9 @@ def build_fact_sales(
         F.datediff("ship_date", "order_date").alias("ship_days"),
     )
     keyed = (
-        lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id")
-        .join(dim_product.select("product_id", "product_key"), "product_id")
-        .join(dim_shipment.select("ship_mode", "shipment_key"), "ship_mode")
+        lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
+        .join(dim_product.select("product_id", "product_key"), "product_id", "left")
+        .join(dim_shipment.select("ship_mode", "shipment_key"), "ship_mode", "left")
     )
     return keyed.select(*DW_SALES.fieldNames())
 

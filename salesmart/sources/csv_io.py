@@ -27,18 +27,18 @@ def write_lines_csv(lines: DataFrame, path: str, mode: str = "errorifexists") ->
     lines.select(*EXTRACT_COLUMNS).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_lines_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder of order lines with the fixed 19-field schema.
 
     The header must name the fields in file order and any unparseable value
-    fails the read. Quoted fields may hold line breaks, so a file is read
-    whole by one task; parallelism comes from the number of files.
+    fails the read. With ``multi_line`` quoted fields may hold line breaks, and
+    a file is read whole by one task; without, large files are split.
     """
     return (
         spark.read.schema(EXTRACT_FIELDS)
         .options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .csv(path)
     )

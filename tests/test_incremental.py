@@ -83,3 +83,29 @@ def test_upsert_keeps_existing_rows_and_keys(spark, sf001, scratch):
     assert new and min(r.shipment_key for r in new) > max(r.shipment_key for r in old)
     assert len({r.ship_mode for r in merged}) == len(merged)
     assert sorted(incremental.upsert_dimension(spark, lines, files, wh, "dw_shipment").collect()) == sorted(merged)
+
+
+@pytest.mark.parametrize("stop_at", ["_lookup", "_log_files", "refresh_touched_months"])
+def test_rerun_after_any_stop_equals_one_clean_run(spark, odd, scratch, monkeypatch, stop_at):
+    lines, files = read_feed(spark, odd)
+
+    def results(name):
+        wh = f"{scratch}/{name}"
+        flags = ["source_file", "source_row", "sale_id", "customer_key", "new_customer", "new_product", "new_mode"]
+        facts = incremental.appended_facts(spark, wh).select(*flags)
+        report = incremental.read_monthly_report(spark, f"{wh}/report")
+        return sorted(facts.collect(), key=str), sorted(report.collect(), key=str)
+
+    for name in ("clean", "stopped"):
+        _copy_star(spark, odd, f"{scratch}/{name}")
+    incremental.load_and_refresh(spark, lines, files, f"{scratch}/clean", f"{scratch}/clean/report")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, stop_at, stop)
+        with pytest.raises(RuntimeError):
+            incremental.load_and_refresh(spark, lines, files, f"{scratch}/stopped", f"{scratch}/stopped/report")
+    incremental.load_and_refresh(spark, lines, files, f"{scratch}/stopped", f"{scratch}/stopped/report")
+    assert results("stopped") == results("clean")

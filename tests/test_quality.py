@@ -59,3 +59,14 @@ def test_duplicate_facts_counts_extra_revenue(spark):
     got = [r.asDict() for r in duplicate_facts(df).collect()]
     assert got == [{"first_sale_id": 3, "order_id": "O1", "sales": Decimal("10.00"), "copies": 3, "extra_revenue": Decimal("20.00")}]
     assert row
+
+
+def test_means_and_margins_are_rounded_once(spark):
+    """A quotient just below a half rounds down, however wide the summed type is."""
+    from decimal import Decimal
+
+    from salesmart.functions import mean, percent, round_half_up
+
+    rows = spark.createDataFrame([(Decimal("1004999.98"), Decimal("300000000.00"), 3_000_000)], "a decimal(38,2), b decimal(38,2), n long")
+    got = rows.select(round_half_up(percent(rows.a, rows.b)), round_half_up(mean(rows.a, rows.n))).first()
+    assert tuple(got) == (0.33, 0.33)
