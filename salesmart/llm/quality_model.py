@@ -112,4 +112,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.join(labels.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left_semi")
     model = fit_rules(labelled_sample(_statistics(labelled), labels, "quality", FIT_ROWS))
     counted = with_counts(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return counted.select("row", *features(counted)).where(model.score() >= 0.5).select("row.*")
+    # As a generated row the statistics stand for themselves; as plain columns
+    # they would be pushed into the filter and computed anew for every rule.
+    scored = counted.select("row", F.inline(F.array(F.struct(*features(counted)))))
+    return scored.where(model.score() >= 0.5).select("row.*")

@@ -112,10 +112,11 @@ def best_threshold(scored: DataFrame) -> float:
     )
     allow, block = (max(1, sum(b[c] for b in bins)) for c in ("allow", "block"))
     best, wrong = (1.0, -float(RANGE)), 1.0
-    for b in bins:
-        # Everything up to this step is blocked.
+    for i, b in enumerate(bins):
+        # Everything up to this step is blocked; the threshold lies midway to the next one.
         wrong += b["allow"] / allow - b["block"] / block
-        best = min(best, (wrong, (b["step"] + 1) / STEPS))
+        following = bins[i + 1]["step"] if i + 1 < len(bins) else b["step"] + 1
+        best = min(best, (wrong, (b["step"] + 1 + following) / 2 / STEPS))
     return best[1]
 
 
