@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from salesmart.llm import decontaminate, mixing, near_dedup, sharding, training_order
+from salesmart.llm import decontaminate, jobs, mixing, near_dedup, sharding, training_order
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, spans int, row string"
 
@@ -204,7 +204,7 @@ def test_permutation_is_one():
 
 def test_token_shards_round_trip(spark, texts, tmp_path):
     tiktoken = pytest.importorskip("tiktoken")
-    ranks = training_order.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = training_order.read_ranks(os.path.join(jobs.TOKENIZER_DIR, jobs.RANK_FILE))
     texts = texts + [(400, "a  b \n\n c   \t d"), (401, "it's  1234 x  y "), (402, "\n\n\n")]
     folder = str(tmp_path / "shards")
     layout = training_order.write_training_order(frame(spark, texts), folder, ranks, length=64)
