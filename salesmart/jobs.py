@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analyses, feed, feed_audit, measures, reports
+from salesmart.plans import analyses, feed, feed_audit, measures, operations, reports
 from salesmart.sources import read_feed, read_star
 
 # Parameters of the parameterised reports as the dashboards call them.
@@ -62,6 +62,10 @@ def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.resent_lines(*read_feed(spark, tables_dir))
 
 
+def reconcile_loaded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.reconcile_loaded_orders(*read_feed(spark, tables_dir), read_star(spark, tables_dir).sales)
+
+
 def late_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.late_line_profile(read_feed(spark, tables_dir)[0])
 
@@ -157,9 +161,21 @@ def shipping_delay_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.shipping_delay_kpi(read_star(spark, tables_dir))
 
 
+def daily_order_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.daily_order_flow(read_star(spark, tables_dir))
+
+
+def orders_per_customer_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.orders_per_customer_distribution(read_star(spark, tables_dir).sales)
+
+
 # Dashboard measures
 
 
+def measure_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.measure_matrix(read_star(spark, tables_dir))
+
+
 def profit_margin_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.profit_margin_or_zero(read_star(spark, tables_dir), ["category"])
 
@@ -317,6 +333,26 @@ def write_partitioned_fact(
     return warehouse.read_partitioned_fact(spark, target)
 
 
+def monthly_kpi_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly report from the fact stored by order year, checked against the flat fact's."""
+    from salesmart.plans import warehouse
+    from salesmart.session import fresh_folder
+
+    star = read_star(spark, tables_dir)
+    target = fresh_folder(spark, "partitioned-fact")
+    warehouse.write_partitioned_fact(star.sales, target)
+    report = warehouse.monthly_kpi_by_partition(star, target)
+    warehouse.assert_same_rows(report, reports.monthly_kpi(star))
+    return report
+
+
+def publish_kpi_reports(spark: SparkSession, tables_dir: str, database: str = "salesmart_reports") -> DataFrame:
+    """Store the six KPI reports as lasting tables of ``database``; rows and revenue of each."""
+    from salesmart.plans import warehouse
+
+    return warehouse.publish_kpi_reports(read_star(spark, tables_dir), database)
+
+
 def register_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import warehouse
 

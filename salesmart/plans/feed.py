@@ -143,7 +143,11 @@ def validation_summary(order_lines: DataFrame, extract_files: DataFrame) -> Data
     them, so files with no invalid line still get an 'invalid' row of 0.
     """
     checked = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
-    once = take_once(checked, ["rules"])
+    return count_rules(take_once(checked, ["rules"]))
+
+
+def count_rules(once: DataFrame) -> DataFrame:
+    """``validation_summary`` of lines that occur once, from source_file and their broken rules."""
     tallies = F.concat(
         F.transform("rules", lambda r: F.struct(r.alias("rule"), F.lit(1).alias("n"))),
         F.array(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import sum_or_zero
 from salesmart.operators import number_rows, take_once
-from salesmart.plans.feed import VALID_LINES_SQL, attach_batch, valid_lines
+from salesmart.plans.feed import VALID_LINES_SQL, attach_batch, is_valid, valid_lines
 from salesmart.schemas import EXTRACT_COLUMNS, LINE_KEY
 
 LAST_BATCH = (1 << 63) - 1
@@ -182,6 +182,32 @@ def product_name_conflicts(order_lines: DataFrame, extract_files: DataFrame) ->
     )
 
 
+def reconcile_loaded_orders(order_lines: DataFrame, extract_files: DataFrame, sales: DataFrame) -> DataFrame:
+    """Orders of loaded files whose valid lines and stored facts differ in number or sales.
+
+    Both sides are summed per order before they meet. An order counts if any
+    line of it, valid or not, lies in a file marked as loaded.
+    """
+    loaded = attach_batch(order_lines, extract_files.where("status = 'LOADED'")).where(
+        "batch_id is not null and order_id is not null"
+    )
+    lines = take_once(loaded.withColumn("valid", is_valid()), ["order_id", "sales", "valid"])
+    fed = lines.groupBy("order_id").agg(
+        F.count_if("valid").alias("feed_lines"), sum_or_zero(F.when(F.col("valid"), F.col("sales"))).alias("fed")
+    )
+    stored = sales.groupBy(F.col("order_id").alias("stored_id")).agg(
+        F.count(F.lit(1)).alias("facts"), sum_or_zero("sales").alias("stored")
+    )
+    joined = fed.join(stored, F.col("order_id") == F.col("stored_id"), "left").select(
+        "order_id",
+        "feed_lines",
+        F.coalesce("facts", F.lit(0)).cast("long").alias("star_facts"),
+        F.col("fed").cast("decimal(22,2)").alias("feed_sales"),
+        F.coalesce("stored", F.lit(0)).cast("decimal(22,2)").alias("star_sales"),
+    )
+    return joined.where("feed_lines <> star_facts or feed_sales <> star_sales")
+
+
 # DuckDB SQL stating the expected rows, over the tables registered as views of their names.
 RECONCILE_EXTRACT_MANIFEST_SQL = """
 WITH per_row AS (SELECT source_file, source_row, count(*) AS c FROM order_lines GROUP BY 1, 2),
@@ -275,3 +301,24 @@ SELECT 'name', product_name, count(DISTINCT product_id)::BIGINT, count(*)::BIGIN
 FROM v GROUP BY product_name HAVING count(DISTINCT product_id) > 1
 """
 )
+
+RECONCILE_LOADED_ORDERS_SQL = (
+    "WITH v AS ("
+    + VALID_LINES_SQL
+    + """),
+loaded AS (SELECT file_name FROM extract_files WHERE status = 'LOADED'),
+scope AS (
+  SELECT DISTINCT order_id FROM order_lines
+  WHERE order_id IS NOT NULL AND source_file IN (SELECT file_name FROM loaded)
+),
+f AS (
+  SELECT order_id, count(*) AS n, sum(sales) AS s FROM v
+  WHERE source_file IN (SELECT file_name FROM loaded) GROUP BY 1
+),
+d AS (SELECT order_id, count(*) AS n, sum(sales) AS s FROM dw_sales GROUP BY 1)
+SELECT scope.order_id, coalesce(f.n, 0)::BIGINT AS feed_lines, coalesce(d.n, 0)::BIGINT AS star_facts,
+  coalesce(f.s, 0)::DECIMAL(22,2) AS feed_sales, coalesce(d.s, 0)::DECIMAL(22,2) AS star_sales
+FROM scope LEFT JOIN f ON scope.order_id = f.order_id LEFT JOIN d ON scope.order_id = d.order_id
+WHERE coalesce(f.n, 0) <> coalesce(d.n, 0) OR coalesce(f.s, 0) <> coalesce(d.s, 0)
+"""
+)

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import divide_or_zero, percent
+from salesmart.functions import divide_or_zero, mean, percent
+from salesmart.functions.money import TOTAL
 from salesmart.plans.reports import facts_by_order_date
 from salesmart.sources.tables import Star
 
@@ -89,6 +90,40 @@ def mom_growth(
     return joined.select(*by, "month", "revenue", growth.alias("growth_pct"))
 
 
+def measure_matrix(star: Star) -> DataFrame:
+    """All measures by customer region and product category, with subtotals and a grand total.
+
+    Every row is computed from its own facts: an order that spans several cells
+    counts once in each of them, and once in a total. Facts are summed per cell
+    and order before they are repeated for the four levels.
+    """
+    facts = star.sales.join(star.customer.select("customer_key", "region"), "customer_key").join(
+        star.product.select("product_key", "category"), "product_key"
+    )
+    sums = [F.sum(c).cast(TOTAL).alias(c) for c in ("sales", "profit")]
+    cells = facts.groupBy("region", "category", "order_id").agg(*sums)
+    none = F.lit(None).cast("string")
+    levels = [
+        ("cell", F.col("region"), F.col("category")),
+        ("region", F.col("region"), none),
+        ("category", none, F.col("category")),
+        ("total", none, none),
+    ]
+    group = ["level", "region", "category"]
+    rows = F.array(*[F.struct(F.lit(x).alias("level"), r.alias("region"), c.alias("category")) for x, r, c in levels])
+    per_order = cells.select("order_id", "sales", "profit", F.inline(rows)).groupBy(*group, "order_id").agg(*sums)
+    totals = per_order.groupBy(*group).agg(F.count("order_id").alias("orders"), F.count("sales").alias("_sums"), *sums)
+    margin = F.when(F.col("sales") == 0, F.lit(0.0)).otherwise(percent(F.col("profit"), F.col("sales")).cast("double"))
+    return totals.select(
+        *group,
+        "orders",
+        F.col("sales").alias("revenue"),
+        "profit",
+        margin.alias("margin_pct"),
+        mean(F.col("sales"), F.col("_sums")).cast("double").alias("avg_order_value"),
+    )
+
+
 def revenue_per_customer(report: DataFrame) -> DataFrame:
     """Summed rounded revenue over summed customer counts of a KPI report.
 
@@ -188,3 +223,27 @@ WITH m AS (
 SELECT month_num, month_name, sum(rev)::DOUBLE AS revenue, sum(prof)::DOUBLE AS profit
 FROM m GROUP BY 1, 2 ORDER BY 1
 """
+
+MEASURE_MATRIX_SQL = """
+WITH f AS (
+  SELECT s.order_id, s.sales, s.profit, c.region, p.category FROM dw_sales s
+  JOIN dw_customer c ON s.customer_key = c.customer_key JOIN dw_product p ON s.product_key = p.product_key
+),
+l AS (
+  SELECT 'cell' AS level, region, category, order_id, sales, profit FROM f
+  UNION ALL SELECT 'region', region, NULL, order_id, sales, profit FROM f
+  UNION ALL SELECT 'category', NULL, category, order_id, sales, profit FROM f
+  UNION ALL SELECT 'total', NULL, NULL, order_id, sales, profit FROM f
+),
+o AS (SELECT level, region, category, order_id, sum(sales) AS v FROM l GROUP BY ALL),
+a AS (SELECT level, region, category, avg(v) AS avg_order_value FROM o GROUP BY ALL),
+t AS (
+  SELECT level, region, category, count(DISTINCT order_id) AS orders, sum(sales) AS revenue, sum(profit) AS profit
+  FROM l GROUP BY ALL
+)
+SELECT t.level, t.region, t.category, orders, revenue::DECIMAL(22,2) AS revenue, profit::DECIMAL(22,2) AS profit,
+  CASE WHEN revenue = 0 THEN 0.0 ELSE profit::DOUBLE * 100 / revenue::DOUBLE END AS margin_pct,
+  avg_order_value::DOUBLE AS avg_order_value
+FROM t JOIN a ON t.level = a.level AND t.region IS NOT DISTINCT FROM a.region
+  AND t.category IS NOT DISTINCT FROM a.category
+"""

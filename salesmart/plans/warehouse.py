@@ -1,31 +1,32 @@
 """Publishing the star: full refresh, KPI views and the partitioned fact layout.
 
 A refresh stages its inputs under the shared checkpoint folder, writes the
-five tables as managed tables of a new version, checks them, and only then
-repoints the published names. Nothing already published is removed: every
-version stays in the catalog until an operator drops it.
+five tables and six KPI reports as a new version, checks the tables, and only
+then publishes all of them in one step (see ``publication``). Nothing already
+published is removed: every version stays until an operator drops it.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions import sum_or_zero
+from salesmart.functions.money import TOTAL
 from salesmart.operators import number_rows
 from salesmart.plans import reports, star_build
 from salesmart.plans.feed import INGEST_COLUMNS, checked_lines
+from salesmart.plans.publication import Publication
 from salesmart.plans.quality import check_star_constraints
 from salesmart.schemas import DW_SALES, STAR_SCHEMAS
 from salesmart.session import fresh_folder
 from salesmart.sources.tables import Star
 
-STAR_TABLES = list(STAR_SCHEMAS)
-
 # The six KPI reports exposed to SQL clients, by view name.
 KPI_VIEWS: dict[str, Callable[[Star], DataFrame]] = {
     "vw_monthly_kpi": reports.monthly_kpi,
@@ -47,15 +48,6 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def create_warehouse_schema(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the database and the five typed, empty tables if absent."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    for name, schema in STAR_SCHEMAS.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet")
-
-
 def register_kpi_views(
     spark: SparkSession, star: Star, prefix: str = "", global_scope: bool = False
 ) -> DataFrame:
@@ -108,19 +100,47 @@ def read_partitioned_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _publish(spark: SparkSession, database: str, version: str) -> None:
-    for name in STAR_TABLES:
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
-            f"SELECT * FROM `{database}`.`{name}__{version}`"
+def monthly_kpi_by_partition(star: Star, path: str, year: int | None = None) -> DataFrame:
+    """The monthly report from the fact partitioned at ``path``: of one order year, read alone, or of all."""
+    sales = read_partitioned_fact(star.sales.sparkSession, path)
+    if year is not None:
+        sales = sales.where(F.col("order_year") == year)
+    return reports.monthly_kpi(replace(star, sales=sales.drop("order_year")))
+
+
+def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
+    """Raise StarCheckFailed unless both have the same rows, in any order."""
+    if not found.exceptAll(expected).unionByName(expected.exceptAll(found)).isEmpty():
+        raise StarCheckFailed("a report differs between two stored forms of the same facts")
+
+
+def publish_kpi_reports(star: Star, database: str) -> DataFrame:
+    """Store the six KPI reports as lasting tables of ``database``, all visible at once.
+
+    Returns rows and revenue per report, as another session reads them.
+    """
+    spark = star.sales.sparkSession
+    new = Publication(spark, database, "kpi_reports")
+    for view, build in KPI_VIEWS.items():
+        new.save(view.removeprefix("vw_"), build(star))
+    new.publish()
+    other = spark.newSession()
+    parts = []
+    for name in new.columns:
+        revenue = "revenue_current_year" if name == "yoy_growth" else "total_revenue"
+        parts.append(
+            other.table(f"`{database}`.`{name}`").agg(
+                F.lit(name).alias("report"),
+                F.count(F.lit(1)).alias("row_count"),
+                sum_or_zero(F.col(revenue).cast(TOTAL)).cast(TOTAL).alias("revenue"),
+            )
         )
+    return reduce(DataFrame.unionByName, parts)
 
 
-def read_published_star(spark: SparkSession, database: str, version: str | None = None) -> Star:
-    """The published star of a database, or one version of it."""
-    suffix = f"__{version}" if version else ""
-    t = {name: spark.table(f"`{database}`.`{name}{suffix}`") for name in STAR_TABLES}
-    return Star(t["dw_date"], t["dw_customer"], t["dw_product"], t["dw_shipment"], t["dw_sales"])
+def read_published_star(spark: SparkSession, database: str) -> Star:
+    """The latest published star of a database."""
+    return Star(*[spark.table(f"`{database}`.`{name}`") for name in ("dw_date", "dw_customer", "dw_product", "dw_shipment", "dw_sales")])
 
 
 def warehouse_full_refresh(
@@ -136,13 +156,12 @@ def warehouse_full_refresh(
     shuffle, staged as Parquet so later stages reuse it); invalid lines to a
     quarantine table; valid lines numbered in feed order and staged; the
     four dimensions and the fact written as managed tables of a new
-    version. The constraint check runs on the new tables, and the published
-    names and KPI views move to the new version only if it finds nothing.
+    version. The constraint check runs on the new tables, and the names
+    of tables and KPI views show the new version only if it finds nothing.
     Returns the rows counted at each stage, as they were written.
     """
-    version = time.strftime("v%Y%m%d%H%M%S") + uuid.uuid4().hex[:6]
-    staging = staging or fresh_folder(spark, f"refresh-{version}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    new = Publication(spark, database, "star")
+    staging = staging or fresh_folder(spark, "refresh")
     counts: dict[str, Observation] = {}
 
     checked, counts["extracted"] = _counted(checked_lines(order_lines, extract_files), "extracted")
@@ -150,7 +169,7 @@ def warehouse_full_refresh(
     staged = spark.read.parquet(f"{staging}/checked")
 
     bad, counts["quarantined"] = _counted(staged.where(F.size("rules") > 0), "quarantined")
-    bad.write.mode("errorifexists").saveAsTable(f"`{database}`.`quarantine_lines__{version}`")
+    new.save("quarantine_lines", bad)
 
     valid = staged.where(F.size("rules") == 0).drop("rules")
     ingested = number_rows(valid, ["batch_id", "source_row"], "feed_seq").select(*INGEST_COLUMNS)
@@ -160,23 +179,23 @@ def warehouse_full_refresh(
 
     def save(df: DataFrame, table: str, label: str) -> DataFrame:
         df, counts[label] = _counted(df, label)
-        name = f"`{database}`.`{table}__{version}`"
-        df.write.mode("errorifexists").saveAsTable(name)
-        return spark.table(name)
+        new.declare(table, STAR_SCHEMAS[table])
+        return new.save(table, df)
 
-    save(star_build.build_dim_date(lines), "dw_date", "dim_date")
+    dates = save(star_build.build_dim_date(lines), "dw_date", "dim_date")
     customers = save(star_build.build_dim_customer(lines), "dw_customer", "dim_customer")
     products = save(star_build.build_dim_product(lines), "dw_product", "dim_product")
     modes = save(star_build.build_dim_shipment(lines), "dw_shipment", "dim_shipment")
-    save(star_build.build_fact_sales(lines, customers, products, modes), "dw_sales", "fact_sales")
+    facts = save(star_build.build_fact_sales(lines, customers, products, modes), "dw_sales", "fact_sales")
 
-    star = read_published_star(spark, database, version)
+    star = Star(dates, customers, products, modes, facts)
     broken = check_star_constraints(star).where(F.col("violations") > 0).collect()
     if broken:
         found = ", ".join(f"{r.table_name} {r.rule}: {r.violations}" for r in broken)
-        raise StarCheckFailed(f"version {version} not published; {found}")
-    _publish(spark, database, version)
-    register_kpi_views(spark, read_published_star(spark, database, version))
+        raise StarCheckFailed(f"version {new.version} not published; {found}")
+    for view, build in KPI_VIEWS.items():
+        new.save(view, build(star))
+    new.publish()
 
     order = ["extracted", "valid", "quarantined", "dim_date", "dim_customer", "dim_product", "dim_shipment", "fact_sales"]
     rows = [(label, int(counts[label].get["rows"])) for label in order]
@@ -205,6 +224,19 @@ def _register_views_sql() -> str:
 
 REGISTER_KPI_VIEWS_SQL = _register_views_sql()
 
+PUBLISH_KPI_REPORTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS row_count, "
+    f"coalesce(sum({revenue}::DECIMAL(22,2)), 0)::DECIMAL(22,2) AS revenue FROM ({sql})"
+    for name, revenue, sql in (
+        ("monthly_kpi", "total_revenue", reports.MONTHLY_KPI_SQL),
+        ("region_kpi", "total_revenue", reports.REGION_KPI_SQL),
+        ("category_kpi", "total_revenue", reports.CATEGORY_KPI_SQL),
+        ("segment_kpi", "total_revenue", reports.SEGMENT_KPI_SQL),
+        ("top_products", "total_revenue", reports.TOP_PRODUCTS_SQL),
+        ("yoy_growth", "revenue_current_year", reports.YOY_GROWTH_SQL),
+    )
+)
+
 
 def _refresh_counts_sql() -> str:
     from salesmart.plans.feed import VALID_LINES_SQL

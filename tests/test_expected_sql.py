@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from salesmart import jobs
-from salesmart.plans import analyses, feed, feed_audit, measures, quality, reports, star_build, warehouse
+from salesmart.plans import analyses, feed, feed_audit, measures, operations, quality, reports, star_build, warehouse
 
 CASES = {
     "ingest_order_extract": (jobs.ingest_order_extract, feed.INGEST_ORDER_EXTRACT_SQL),
@@ -59,6 +59,14 @@ CASES = {
     "region_attribution_gap": (jobs.region_attribution_gap, quality.REGION_ATTRIBUTION_GAP_SQL),
     "write_partitioned_fact": (jobs.write_partitioned_fact, warehouse.WRITE_PARTITIONED_FACT_SQL),
     "register_kpi_views": (jobs.register_kpi_views, warehouse.REGISTER_KPI_VIEWS_SQL),
+    "publish_kpi_reports": (jobs.publish_kpi_reports, warehouse.PUBLISH_KPI_REPORTS_SQL),
+    "monthly_kpi_by_partition": (jobs.monthly_kpi_by_partition, reports.MONTHLY_KPI_SQL),
+    "measure_matrix": (jobs.measure_matrix, measures.MEASURE_MATRIX_SQL),
+    "daily_order_flow": (jobs.daily_order_flow, operations.DAILY_ORDER_FLOW_SQL),
+    "orders_per_customer_distribution": (
+        jobs.orders_per_customer_distribution, operations.ORDERS_PER_CUSTOMER_DISTRIBUTION_SQL,
+    ),
+    "reconcile_loaded_orders": (jobs.reconcile_loaded_orders, feed_audit.RECONCILE_LOADED_ORDERS_SQL),
 }
 ORDERED = {"monthly_kpi", "lines_monthly_kpi", "yoy_growth", "top_products", "top_customers", "month_of_year_totals",
            "monthly_trend", "subcategory_margin", "annual_growth", "category_performance"}
@@ -89,7 +97,7 @@ def test_full_refresh_counts_and_publication(spark, ducks, sf001):
     # The published names read the new version, and the KPI views answer SQL.
     published = {r.table_name: r.row_count for r in counts.collect()}
     assert spark.table(f"{db}.dw_sales").count() == published["fact_sales"]
-    assert spark.sql("SELECT count(*) FROM vw_monthly_kpi").first()[0] > 0
+    assert spark.newSession().sql(f"SELECT count(*) FROM {db}.vw_monthly_kpi").first()[0] > 0
     # A second run over the same input gives the same counts.
     again = {r.table_name: r.row_count for r in jobs.warehouse_full_refresh(spark, sf001, db).collect()}
     assert again == published
