@@ -22,12 +22,18 @@ class Publication:
     def __init__(self, spark: SparkSession, database: str, group: str):
         self.spark, self.database = spark, database
         self.version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
-        self.log = f"`{database}`.`{group}__published`"
         self.columns: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # Stored tables share a suffix that the catalog knows by the log's name. A new
+        # catalog takes a new one, so files of an older catalog are never in the way.
+        log = f"{group}__published_"
+        logs = spark.sql(f"SHOW TABLES IN `{database}` LIKE '{log}*'").orderBy("tableName").first()
+        self.suffix = logs.tableName.removeprefix(log) if logs else uuid.uuid4().hex[:8]
+        self.log = f"`{database}`.`{log}{self.suffix}`"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log} (version STRING) USING parquet")
 
     def _stored(self, table: str) -> str:
-        return f"`{self.database}`.`{table}__versions`"
+        return f"`{self.database}`.`{table}__{self.suffix}`"
 
     def declare(self, table: str, schema: T.StructType) -> None:
         """Create the stored table with declared types, unless it exists."""
@@ -47,7 +53,6 @@ class Publication:
 
     def publish(self) -> None:
         """Let the names of all saved tables show this version from now on."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log} (version STRING) USING parquet")
         for table, columns in self.columns.items():
             names = ", ".join(f"`{c}`" for c in columns)
             self.spark.sql(
