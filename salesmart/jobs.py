@@ -34,6 +34,29 @@ def ingest_order_extract(
     return feed.ingest_order_extract(lines, files)
 
 
+def ingest_csv_files(
+    spark: SparkSession, tables_dir: str, lines_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Every CSV record's fields or error; sound and damaged records go to tables of their own."""
+    from pyspark.storagelevel import StorageLevel
+
+    from salesmart.plans import csv_files
+    from salesmart.plans.quarantine import write_quarantine
+    from salesmart.session import fresh_folder
+    from salesmart.sources import read_table
+
+    parsed = csv_files.parse_records(read_table(spark, tables_dir, "csv_records")).persist(StorageLevel.DISK_ONLY)
+    lines_dir = lines_dir or fresh_folder(spark, "csv-lines")
+    parsed.where("error is null").drop("header", "text", "error").write.parquet(lines_dir)
+    damaged = parsed.where("error is not null").select("record_id", "file_name", "header", "text", "error")
+    quarantine_dir = write_quarantine(spark, damaged, "csv-records", quarantine_dir)
+    parsed.unpersist()
+    sound = spark.read.parquet(lines_dir)
+    refused = spark.read.parquet(quarantine_dir).select("record_id", "file_name", "error")
+    both = sound.unionByName(refused, allowMissingColumns=True)
+    return both.select("record_id", "file_name", "error", *sound.columns[2:])
+
+
 def validate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.validate_order_lines(*read_feed(spark, tables_dir))
 
@@ -302,6 +325,32 @@ def quarantine_orphan_facts(
     return spark.read.parquet(path)
 
 
+def repair_star(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Accepted facts of the repaired star.
+
+    Writes the five tables, with one row per member and required columns, and
+    the refused facts with their reasons as ``refused_sales``, below ``target_dir``.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    from salesmart.plans import repair
+    from salesmart.plans.quarantine import write_quarantine
+    from salesmart.session import fresh_folder
+    from salesmart.sources.tables import read_table, table_path
+
+    star = read_star(spark, tables_dir)
+    target_dir = target_dir or fresh_folder(spark, "repaired-star")
+    judged = repair.judge_facts(star).persist(StorageLevel.DISK_ONLY)
+    write_quarantine(spark, judged.where("size(reasons) > 0"), "sales", table_path(target_dir, "refused_sales"))
+    accepted = judged.where("size(reasons) = 0").drop("reasons")
+    repair.declared(accepted, "dw_sales").write.parquet(table_path(target_dir, "dw_sales"))
+    judged.unpersist()
+    for name, table in star.tables().items():
+        if name != "dw_sales":
+            repair.merged_members(table, name).write.parquet(table_path(target_dir, name))
+    return read_table(spark, target_dir, "dw_sales")
+
+
 def duplicate_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import quality
 

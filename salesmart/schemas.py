@@ -61,6 +61,16 @@ EXTRACT_FILES = T.StructType(
     ]
 )
 
+# Records of files landed as CSV text, each with the header line of its file.
+CSV_RECORDS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("header", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 # Extract fields a line cannot be loaded without.
 LINE_REQUIRED = [
     "order_id",
@@ -163,6 +173,7 @@ STAR_SCHEMAS = {
 TABLE_SCHEMAS = {
     "order_lines": ORDER_LINES,
     "extract_files": EXTRACT_FILES,
+    "csv_records": CSV_RECORDS,
     **STAR_SCHEMAS,
 }
 
