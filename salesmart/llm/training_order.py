@@ -35,6 +35,8 @@ SHARD_SEQUENCES = 32_768
 # Documents are numbered modulo this; equal numbers are told apart by doc_id.
 MOST_DOCUMENTS = 1 << 40
 LONGEST_TEXT = 1 << 31
+# Documents that a task holds as tokens at once.
+HELD_DOCUMENTS = 256
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def _records(ranks, layout: Layout):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, length = Encoder(ranks.value), layout.length
         width = -(-layout.places // layout.shards)
-        for batch in batches:
+        for batch in (b.slice(i, HELD_DOCUMENTS) for b in batches for i in range(0, b.num_rows, HELD_DOCUMENTS)):
             numbers, heads, rows = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 tokens = encoder.encode(text or "")
@@ -119,8 +121,6 @@ def _records(ranks, layout: Layout):
                 for i in range(pieces):
                     numbers.append(document * layout.pieces + i)
                     heads.append((NO_ID if doc_id is None else doc_id, i, min(length, len(tokens) - i * length)))
-            if not heads:
-                continue
             data = np.empty((len(heads), layout.stride), dtype=np.uint8)
             data[:, : HEADER.itemsize] = np.array(heads, dtype=HEADER).view(np.uint8).reshape(len(heads), -1)
             data[:, HEADER.itemsize : -1] = np.concatenate(rows).view(np.uint8).reshape(len(heads), -1)
@@ -178,7 +178,7 @@ def _headers(layout: Layout):
                         pa.array(ids, mask=ids == NO_ID),
                         pa.array(heads["piece"].astype(np.int32)),
                         pa.array(heads["used"].astype(np.int32)),
-                        pa.array([zlib.crc32(row) for row in data[:, HEADER.itemsize : -1].copy()], pa.int64()),
+                        pa.array([zlib.crc32(row) for row in data[:, HEADER.itemsize : -1]], pa.int64()),
                     ],
                     names=["shard", "position", "doc_id", "piece", "n_tokens", "tokens_crc32"],
                 )
