@@ -81,14 +81,16 @@ def extract_backlog(extract_files: DataFrame, order_lines: DataFrame) -> DataFra
 def resent_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     """Lines that repeat an earlier line's 19 extract fields exactly.
 
-    Lines are grouped by an exact text key of their fields (JSON of the
-    struct, which keeps nulls apart from values). Only groups of two or
-    more go on to numbering, and the numbering restarts per group in
+    A hash of the fields finds the lines that may be repeated; only these are
+    grouped by an exact text key of their fields (JSON of the struct, which
+    keeps nulls apart from values). Groups of two or more go on to numbering,
+    which restarts per group in
     parallel buckets, so one line re-sent a million times is not numbered by
     a single task.
     """
-    lines = attach_batch(take_once(order_lines, EXTRACT_COLUMNS), extract_files)
-    keyed = lines.select(
+    lines = take_once(order_lines, EXTRACT_COLUMNS).withColumn("_hash", F.xxhash64(*EXTRACT_COLUMNS))
+    shared = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1")
+    keyed = attach_batch(lines.join(shared, "_hash", "left_semi"), extract_files).select(
         *LINE_KEY,
         F.coalesce(F.col("batch_id"), F.lit(LAST_BATCH)).alias("_batch"),
         F.to_json(F.struct(*EXTRACT_COLUMNS)).alias("_fields"),

@@ -1,8 +1,8 @@
 """Dashboard measures: formulas evaluated under a caller's grouping and filter.
 
-Each measure takes the star, a ``by`` list of attribute columns (empty for a
-grand total) and an optional ``where`` predicate over the joined rows. They
-are not rounded. Two divide-by-zero rules coexist on purpose: the dashboard
+Each measure takes the star, a ``by`` list of attributes of any dimension
+(empty for a grand total) and an optional ``where`` predicate over the joined
+rows. They are not rounded. Two divide-by-zero rules coexist on purpose: the dashboard
 rule gives 0, the analyst rule gives null.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import divide_or_zero, mean, percent
 from salesmart.functions.money import TOTAL
-from salesmart.plans.reports import facts_by_order_date
 from salesmart.sources.tables import Star
 
 
@@ -23,11 +22,31 @@ def _filtered(df: DataFrame, where: Column | None) -> DataFrame:
     return df if where is None else df.where(where)
 
 
+def facts_with(star: Star, by: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Facts joined with the dimensions that have the attributes in ``by``, calendar by order date.
+
+    Facts without a row in such a dimension are left out. The other dimensions
+    are joined only for ``where``, which may name any attribute, and lose no fact.
+    """
+    facts = star.sales
+    for dimension, key in [
+        (star.date.withColumnRenamed("date_key", "order_date_key"), "order_date_key"),
+        (star.customer, "customer_key"),
+        (star.product, "product_key"),
+        (star.shipment, "shipment_key"),
+    ]:
+        if set(by) & set(dimension.columns) - {key}:
+            facts = facts.join(dimension, key)
+        elif where is not None:
+            facts = facts.join(dimension, key, "left")
+    return _filtered(facts, where)
+
+
 def profit_margin_or_zero(
     star: Star, by: Sequence[str] = ("category",), where: Column | None = None
 ) -> DataFrame:
-    """100 x profit / sales per product group; 0 where sales sum to zero or nothing."""
-    facts = _filtered(star.sales.join(star.product, "product_key"), where)
+    """100 x profit / sales per group; 0 where sales sum to zero or nothing."""
+    facts = facts_with(star, by, where)
     return facts.groupBy(*by).agg(
         divide_or_zero(F.sum("profit") * 100, F.sum("sales")).alias("margin_pct")
     )
@@ -36,8 +55,8 @@ def profit_margin_or_zero(
 def profit_margin(
     star: Star, by: Sequence[str] = ("region", "year"), where: Column | None = None
 ) -> DataFrame:
-    """100 x profit / sales per customer and calendar group; null at zero sales."""
-    facts = _filtered(facts_by_order_date(star).join(star.customer, "customer_key"), where)
+    """100 x profit / sales per group; null at zero sales."""
+    facts = facts_with(star, by, where)
     return facts.groupBy(*by).agg(
         percent(F.sum("profit"), F.sum("sales")).cast("double").alias("margin_pct")
     )
@@ -52,7 +71,7 @@ def avg_order_value(
     partial aggregations, so a group holding most orders is still reduced in
     every task.
     """
-    facts = _filtered(star.sales.join(star.customer, "customer_key"), where)
+    facts = facts_with(star, by, where)
     per_order = facts.groupBy(*by, "order_id").agg(F.sum("sales").alias("_order_sales"))
     return per_order.groupBy(*by).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -71,7 +90,7 @@ def mom_growth(
     forward and joining null-safely on the group, so January sees December
     and a missing month counts as 0. ``where`` applies after the shift.
     """
-    facts = facts_by_order_date(star).join(star.customer, "customer_key")
+    facts = facts_with(star, [*by, "full_date"])
     monthly = facts.groupBy(*by, F.trunc("full_date", "month").alias("month")).agg(
         F.sum("sales").alias("revenue")
     )
