@@ -1,10 +1,10 @@
-"""Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
+"""Toxicity from the nearest labelled examples, by exact weighted TF-IDF cosine.
 
-Words that labelled documents show to go with either label span the space.
-The examples lie in an inverted index whose postings come in blocks; for every
-word and block the largest weight is known, so a block's best possible cosine
-is a short sum. Blocks are searched in falling order of that bound until it
-can't beat the neighbours found, which leaves the result exact.
+All words of the examples span the space. A word weighs the more, the rarer it
+is in the documents and the better it tells the examples' labels apart, so a
+few telling words count for more than the many that all texts share. The
+examples lie in an inverted index, and every document is compared with each
+example that has a word in common with it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontaminate import words_of as ascii_words_of
 from salesmart.llm.text_statistics import labelled_sample
 
-# Labelled documents that may become examples, and words that the space may have.
-EXAMPLES, MOST_WORDS = 8_000, 2_048
-NEIGHBOURS, BLOCK = 15, 64
-# A word joins the space if one label uses it this many times as often as the other.
-LEAST_RATIO = 2.5
+# Labelled documents that may become examples.
+EXAMPLES = 8_000
+NEIGHBOURS = 15
+# Words held by more than one in so many examples are compared as a dense matrix,
+# for so many documents at once.
+COMMON, TOGETHER = 16, 64
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -36,102 +38,133 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of the examples that hold a word of the space, in blocks of BLOCK."""
+    """Unit vectors of the examples that hold a word of the space, by word."""
 
     words: dict[bytes, int]
-    idf: np.ndarray
-    # For every word the examples that hold it, ascending, with their weights.
-    postings: list[tuple[np.ndarray, np.ndarray]]
-    block_max: np.ndarray
+    word_weights: np.ndarray
+    # Word i is held by examples[starts[i]:starts[i + 1]], ascending, with these weights.
+    starts: np.ndarray
+    examples: np.ndarray
+    values: np.ndarray
     ids: list[int | None]
     labels: np.ndarray
     # The share of label 1 among examples without any word of the space, and among all.
     without: float
     prior: float
 
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every word its row in a dense matrix of the common words (others: -1), and that matrix.
+
+        Tasks make it themselves, so that it isn't sent to them.
+        """
+        words = np.flatnonzero(np.diff(self.starts) * COMMON > len(self.ids))
+        row, dense = np.full(len(self.words), -1), np.zeros((len(words), len(self.ids)))
+        row[words] = np.arange(len(words))
+        for line, a, b in zip(dense, self.starts[words], self.starts[words + 1], strict=True):
+            line[self.examples[a:b]] = self.values[a:b]
+        return row, dense
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers and weights of a text's unit vector."""
-        counts = Counter(filter(None.__ne__, map(self.words.get, words_of(text))))
-        at = np.fromiter(sorted(counts), np.int64, len(counts))
-        weights = np.array([1 + math.log(counts[i]) for i in at]) * self.idf[at]
+        numbers = self.words
+        known = sorted((numbers[w], n) for w, n in Counter(words_of(text)).items() if w in numbers)
+        at = np.array([i for i, _ in known], np.int64)
+        weights = (1 + np.log([n for _, n in known])) * self.word_weights[at]
         return at, weights / (np.linalg.norm(weights) or 1.0)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``most`` examples of largest cosine above 0, ties by example number; and the cosines."""
-        bounds = weights @ self.block_max[at]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == most and bounds[block] < cosines[-1] - 1e-12:
-                break
-            low, found = block * BLOCK, np.zeros(BLOCK)
-            for i, w in zip(at, weights, strict=True):
-                examples, values = self.postings[i]
-                a, b = np.searchsorted(examples, (low, low + BLOCK))
-                found[examples[a:b] - low] += w * values[a:b]
-            hit = np.flatnonzero(found)
-            best, cosines = np.concatenate([best, hit + low]), np.concatenate([cosines, found[hit]])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:most]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[int | None]]:
-        """The probability of label 1 and the ids of the neighbours that speak for it."""
-        at, weights = self.vector(text)
-        if not len(at):
-            return self.without, []
-        best, cosines = self.nearest(at, weights)
-        # Votes fall with the distance; the prior counts as one distant neighbour.
-        score = (cosines @ self.labels[best] + 0.5 * self.prior) / (cosines.sum() + 0.5)
-        return float(score), [self.ids[i] for i in best[:3]]
-
-
-def choose_words(examples: list[tuple[int | None, int, Counter]]) -> list[bytes]:
-    """Words that the two labels use in clearly different shares of their examples.
-
-    The chi-square value asked for rises with the number of words tried, so
-    that chance alone hardly ever puts a word forward.
+        return next(self.nearest_each([(at, weights)], most))
+
+    def nearest_each(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int = NEIGHBOURS
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for every vector."""
+        row_of, dense = self.common
+        common = np.zeros((len(vectors), len(dense)))
+        for line, (at, weights) in zip(common, vectors, strict=True):
+            row = row_of[at]
+            line[row[row >= 0]] = weights[row >= 0]
+        for cosines, (at, weights) in zip(common @ dense, vectors, strict=True):
+            rare = row_of[at] < 0
+            starts, ends = self.starts[at[rare]], self.starts[at[rare] + 1]
+            if len(starts):
+                held = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                values = np.concatenate([self.values[x] for x in held]) * np.repeat(weights[rare], ends - starts)
+                cosines += np.bincount(np.concatenate([self.examples[x] for x in held]), values, len(cosines))
+            least = np.partition(cosines, -most)[-most] - 1e-11 if most < len(cosines) else 0
+            best = np.flatnonzero((cosines > 1e-12) & (cosines >= least))
+            found = np.round(cosines[best], 12)
+            order = np.lexsort((best, -found))[:most]
+            yield best[order], found[order]
+
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int | None]]]:
+        """For every text the probability of label 1 and the ids of the neighbours that speak for it."""
+        for first in range(0, len(texts), TOGETHER):
+            vectors = [self.vector(text) for text in texts[first : first + TOGETHER]]
+            for (at, _), (best, cosines) in zip(vectors, self.nearest_each(vectors), strict=True):
+                if len(at):
+                    # Votes fall with the distance; the prior counts as one distant neighbour.
+                    score = (cosines @ self.labels[best] + 0.5 * self.prior) / (cosines.sum() + 0.5)
+                    yield float(score), [self.ids[i] for i in best[:3]]
+                else:
+                    yield self.without, []
+
+
+def telling(examples: list[tuple[int | None, int, dict[bytes, int]]], words: list[bytes]) -> np.ndarray:
+    """How well each word tells the labels apart: its chi-square value.
+
+    With examples of one label only, all words count the same.
     """
     totals = Counter(label for _, label, _ in examples)
+    n1, n0 = totals[1], totals[0]
+    if not n1 or not n0:
+        return np.ones(len(words))
     by_label = {0: Counter(), 1: Counter()}
     for _, label, counts in examples:
         by_label[label].update(counts.keys())
-    chosen, tried = [], by_label[0].keys() | by_label[1].keys()
-    least_chi = 6 + 2 * math.log(len(tried) or 1)
-    for word in tried:
-        a, b = by_label[1][word], by_label[0][word]
-        n1, n0 = totals[1], totals[0]
-        share = (a + b) / (n1 + n0)
-        if not n1 or not n0 or share == 1:
-            continue
-        chi = (a / n1 - b / n0) ** 2 / (share * (1 - share) * (1 / n1 + 1 / n0))
-        high, low = sorted(((a + 0.5) / (n1 + 1), (b + 0.5) / (n0 + 1)), reverse=True)
-        if chi >= least_chi and high >= LEAST_RATIO * low:
-            chosen.append((-chi, word))
-    return [word for _, word in sorted(chosen)[:MOST_WORDS]]
+    a, b = (np.array([by_label[label][w] for w in words], dtype=float) for label in (1, 0))
+    share = (a + b) / (n1 + n0)
+    spread = share * (1 - share) * (1 / n1 + 1 / n0)
+    return np.divide((a / n1 - b / n0) ** 2, spread, out=np.zeros(len(words)), where=spread > 0)
 
 
-def build_index(examples: list[tuple[int | None, int, Counter]], words: list[bytes], idf: np.ndarray) -> ExampleIndex:
+def build_index(
+    examples: list[tuple[int | None, int, dict[bytes, int]]], words: list[bytes], word_weights: np.ndarray
+) -> ExampleIndex:
     """Index the examples (id, label, word counts) over ``words``."""
     prior = (sum(label for _, label, _ in examples) + 0.5) / (len(examples) + 1)
     number = {w: i for i, w in enumerate(words)}
-    index = ExampleIndex(number, idf, [], np.zeros((len(words), 0)), [], np.zeros(0), prior, prior)
-    held, empty = [], []
+    ids, labels, empty, at, values = [], [], [], [], []
     for doc_id, label, counts in examples:
         known = sorted((number[w], n) for w, n in counts.items() if w in number)
-        (held if known else empty).append((doc_id, label, known))
-    if empty:
-        index.without = (sum(label for _, label, _ in empty) + prior) / (len(empty) + 1)
-    index.ids = [x[0] for x in held]
-    index.labels = np.array([x[1] for x in held], dtype=float)
-    index.block_max = np.zeros((len(words), -(-len(held) // BLOCK)))
-    lists: list[list[tuple[int, float]]] = [[] for _ in words]
-    for e, (_, _, known) in enumerate(held):
-        weights = np.array([(1 + math.log(n)) * idf[w] for w, n in known])
-        for (w, _), value in zip(known, weights / np.linalg.norm(weights), strict=True):
-            lists[w].append((e, value))
-            index.block_max[w, e // BLOCK] = max(index.block_max[w, e // BLOCK], value)
-    index.postings = [(np.array([e for e, _ in x], np.int64), np.array([v for _, v in x])) for x in lists]
-    return index
+        if not known:
+            empty.append(label)
+            continue
+        held = np.array([w for w, _ in known], np.int32)
+        weights = np.array([1 + math.log(n) for _, n in known]) * word_weights[held]
+        ids.append(doc_id)
+        labels.append(label)
+        at.append(held)
+        values.append(weights / (np.linalg.norm(weights) or 1.0))
+    without = (sum(empty) + prior) / (len(empty) + 1) if empty else prior
+    word = np.concatenate([np.zeros(0, np.int32), *at])
+    order = np.argsort(word, kind="stable")
+    starts = np.searchsorted(word[order], np.arange(len(words) + 1))
+    holders = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) for x in at])[order]
+    values = np.concatenate([np.zeros(0), *values])[order]
+    return ExampleIndex(
+        number,
+        word_weights,
+        starts,
+        holders,
+        values,
+        ids,
+        np.array(labels, dtype=float),
+        without,
+        prior,
+    )
 
 
 def _frequencies(words: list[bytes]):
@@ -151,7 +184,7 @@ def _frequencies(words: list[bytes]):
 def _score(index: ExampleIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [index.score(text.as_py()) for text in batch["text"]]
+            scored = list(index.scores(batch["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -170,8 +203,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
 
     ``held_out`` marks documents whose labels are never learned from. The score
     is the probability that the document is toxic; evidence names up to three
-    nearest examples. A text without any telling word, also a null or empty
-    one, scores like the examples without any. Word frequencies cover all
+    nearest examples. A text without any word of the examples, also a null or
+    empty one, scores like the examples without words. Word frequencies cover all
     documents; examples are at most EXAMPLES labelled ones. Other columns are
     ignored.
     """
@@ -181,12 +214,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
     ids = texts.where("not held_out or held_out is null").select("doc_id").distinct()
     chosen = labelled_sample(ids, labels, "toxic", EXAMPLES).withColumnsRenamed({"doc_id": "id"})
     sample = texts.join(chosen, F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"]).select("doc_id", "label", "text")
-    examples = [(i, label, Counter(words_of(text))) for i, label, text in sample.orderBy("doc_id").toLocalIterator()]
-    words = choose_words(examples)
+    # Examples share one object per word, which takes far less memory.
+    known, examples = {}, []
+    for i, label, text in sample.orderBy("doc_id").toLocalIterator():
+        examples.append((i, label, {known.setdefault(w, w): n for w, n in Counter(words_of(text)).items()}))
+    words = sorted(known)
     found = texts.select("text").mapInArrow(_frequencies(words), "word binary, n long").groupBy("word").agg(F.sum("n"))
-    counts = {bytes(w): n for w, n in found.collect()}
+    counts = dict(zip(*(column.to_pylist() for column in found.toArrow().columns), strict=True))
     idf = np.array([math.log((1 + counts.get(b"", 0)) / (1 + counts.get(w, 0))) + 1 for w in words])
-    index = build_index(examples, words, idf)
+    del counts, known
+    index = build_index(examples, words, idf * telling(examples, words))
+    del examples
     return texts.mapInArrow(
         _score(index), "doc_id long, held_out boolean, score double, evidence array<long>"
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

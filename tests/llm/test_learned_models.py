@@ -59,6 +59,26 @@ def test_nearest_examples_are_exact():
             assert np.allclose(cosines, every[: len(cosines)])
 
 
+def test_rare_words_of_the_examples_count(spark):
+    """Every insult (all made up) is in about six of 450 examples."""
+    rng = np.random.default_rng(6)
+    docs, labels = [], []
+    for i in range(600):
+        words = [f"word{x}" for x in rng.integers(0, 500, 40)]
+        if i % 3 == 1:
+            words[::8] = [f"grumf{x}" for x in rng.integers(0, 120, 5)]
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(i % 3 == 1)))
+    found = toxicity.score_toxicity(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, toxic int"),
+        F.expr(HELD_OUT),
+    )
+    rows = found.where("held_out").collect()
+    assert all(r.evidence for r in rows)
+    assert np.mean([r.predicted == (r.doc_id % 3 == 1) for r in rows]) > 0.9
+
+
 def test_good_documents_keep_their_columns(corpus):
     docs, labels = corpus
     kept = quality_model.good_documents(docs, labels)
