@@ -1,14 +1,17 @@
 """Sources mixed to target weights by a low-discrepancy schedule of equal blocks.
 
 Slot k of the schedule falls at the fractional part of k times the golden
-ratio; cumulative target shares cut that line into sources, so every stretch
-of the schedule holds the sources in nearly their target shares. A source's
-documents, in shuffled order, are one stream of words cut into equal blocks.
-The source's n-th slot takes its n-th block, and starts over at the end.
+ratio; the sources' shares of the slots cut that line into sources, so every
+stretch of the schedule holds the sources in nearly their target shares. A
+source's documents, in shuffled order, are one stream of words cut into equal
+blocks; a source with smaller blocks gets more slots for the same target. The
+source's n-th slot takes its n-th block, and starts over at the end.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from salesmart.operators.numbering import number_rows
 from salesmart.session import fresh_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Words of a block. A source's share of the mix is right to within a few blocks.
-BLOCK_WORDS = 128
+# Most words of a block, and least blocks of a source that has as many words. A
+# source's share of the mix is right to within a few of its blocks.
+BLOCK_WORDS, LEAST_BLOCKS = 128, 32
 # Most times that a document may be taken.
 REPEATS = 3
 # Equal cells of the unit line, by which slots find their source.
@@ -59,7 +63,10 @@ def source_targets(sizes: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """(slot, place, turn): the source of every slot, and the slot's number from 0 among that source's."""
+    """(slot, place, turn): the source of every slot, and the slot's number from 0 among that source's.
+
+    ``targets`` has place and target; sources get slots in the ratio of their targets.
+    """
     spark = targets.sparkSession
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     total = F.sum("target").over(Window.partitionBy())
@@ -94,23 +101,30 @@ def mix_sources(docs: DataFrame, weights: list[float]) -> DataFrame:
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).write.parquet(folder)
     sizes = spark.read.parquet(folder)
-    targets = source_targets(sizes, weights).persist()
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    blocks = F.expr(f"greatest((source_size + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}, least(source_size, {LEAST_BLOCKS}))")
+    targets = source_targets(sizes, weights).withColumn("blocks", blocks).persist()
+    # As many slots as the source's target holds of its blocks.
+    shares = targets.select("place", F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0)).alias("target"))
+    slots = math.ceil((shares.agg(F.sum("target")).first()[0] or 0) - 1e-6)
 
     named = targets.withColumnRenamed("source", "name")
     rows = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     ordered = rows.where("size > 0").withColumn("_order", F.xxhash64("doc_id", F.lit("mix")))
     placed = running_start(ordered, "place", "_order", "size", "size", "start")
-    parts = placed.select(
-        "place", "start", "size",
-        F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")).alias("block"),
-    ).withColumn(
-        "words",
-        F.expr(f"least(start + size, (block + 1) * {BLOCK_WORDS}) - greatest(start, block * {BLOCK_WORDS})"),
+    # A source's blocks have ``least`` words, and its first ``longer`` ones another one.
+    block_of = lambda word: (
+        f"if({word} < longer * (least + 1), {word} div (least + 1), longer + ({word} - longer * (least + 1)) div least)"
+    )
+    start_of = lambda block: f"({block}) * least + least({block}, longer)"
+    parts = (
+        placed.withColumns({"least": F.expr("source_size div blocks"), "longer": F.expr("source_size % blocks")})
+        .withColumn("block", F.explode(F.expr(f"sequence({block_of('start')}, {block_of('(start + size - 1)')})")))
+        .withColumn("words", F.expr(f"least(start + size, {start_of('block + 1')}) - greatest(start, {start_of('block')})"))
+        .select("place", "start", "block", "words")
     )
-    blocks = targets.select(F.col("place").alias("p"), F.expr(f"(source_size + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}").alias("blocks"))
+    blocks = targets.select(F.col("place").alias("p"), "blocks")
     uses = (
-        schedule(targets, -(-total // BLOCK_WORDS))
+        schedule(shares, slots)
         .join(blocks, F.col("place") == F.col("p"))
         .where(F.col("turn") < F.col("blocks") * REPEATS)
         .groupBy(F.col("p"), (F.col("turn") % F.col("blocks")).alias("b"))

@@ -197,6 +197,18 @@ def test_mix_comes_near_its_targets(spark):
     assert abs(copies.count() - sum(r.taken / r.size for r in rows if r.size)) < 60
 
 
+def test_small_sources_get_their_share(spark):
+    """Forty sources of 20 to 59 words beside one of 40,000."""
+    texts = [(i, "w " * 20 + "w " * (i % 40)) for i in range(40)] + [(100 + i, "w " * 100) for i in range(400)]
+    docs = frame(spark, texts, [f"small{i:02}" for i in range(40)] + ["hot"] * 400)
+    rows = mixing.mix_sources(docs, [1.0]).collect()
+    small = [r for r in rows if r.source != "hot"]
+    assert all(abs(r.taken - r.target) < 0.2 * r.target for r in small)
+    assert abs(sum(r.taken for r in rows) - sum(r.size for r in rows)) < 4 * mixing.BLOCK_WORDS
+    kept = {r.source for r in mixing.mixed_documents(docs, [1.0]).select("source").distinct().collect()}
+    assert len(kept) == 41
+
+
 def test_permutation_is_one():
     for size in (1, 2, 3, 1000, 4097):
         assert sorted(training_order.permute(np.arange(size), size, 4)) == list(range(size))
