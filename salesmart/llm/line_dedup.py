@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.hashing import mix, span_hashes, text_slices, token_spans, white_words
 from salesmart.session import fresh_folder
 
-# Shorter lines only count as repeated if they are equal.
-LEAST_WORDS = 8
+# Shorter lines only count as repeated if they are equal: one word is a quarter of
+# them or more, so lines that differ in it mostly say different things.
+LEAST_WORDS = 5
 
 _STEP = 0xD1342543DE82EF95
 _BACK = np.uint64(pow(_STEP, -1, 1 << 64))

@@ -54,5 +54,11 @@ def test_dropped_lines_match_all_pairs(spark):
     }
 
 
+def test_short_notices_with_one_other_word(spark):
+    lines = ["All rights reserved by Acme", "All rights reserved by Ajax", "All rights are reserved by Acme", "Page one of two", "Page two of two"]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in repeated_lines(docs).collect()} == {0: [], 1: [0], 2: [0], 3: [], 4: []}
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
