@@ -46,6 +46,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return lower, part(r"(?s)^.*?://[^/?#]*([^?#]*)")
 
 
+def whole_url(url: Column) -> Column:
+    """The URL with its host in lower case."""
+    part = lambda pattern: F.regexp_extract(url, pattern, 1)
+    parts = F.concat(part(r"(?s)^(.*?://)"), host_and_path(url)[0], part(r"(?s)^.*?://[^/?#]*(.*)\z"))
+    return F.when(url.contains("://"), parts).otherwise(F.coalesce(url, F.lit("")))
+
+
 def first_fit(rules: list[Rule], value) -> Column:
     """``value`` of the longest rule that fits; null if none does."""
     out = F.lit(None).cast("string")
@@ -124,16 +131,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, score.
 
     The longest fitting rule decides; elsewhere the character models do, and
-    an empty site is allowed. Repeated rows each get theirs. Other columns are
+    with the whole URL, query and fragment included; an empty one is allowed. Repeated rows each get theirs. Other columns are
     ignored.
     """
     spark = pages.sparkSession
     folder = fresh_folder(spark, "url-verdicts")
     host, path = host_and_path(F.col("url").cast("string"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    site = whole_url(F.col("url").cast("string"))
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), site.alias("site"))
     parsed.select(
         "*",
-        F.concat("host", "path").alias("site"),
         first_fit(rules, lambda r: F.lit(r.host + r.path)).alias("rule"),
         first_fit(rules, lambda r: F.lit(r.verdict)).alias("verdict"),
     ).write.parquet(folder)

@@ -117,3 +117,12 @@ def test_url_rules_and_models(spark):
     assert [(got[120 + i].host, got[120 + i].path) for i in range(5)] == [("", "")] * 4 + [("net", "")]
     assert got[125].verdict == "allow" and got[126].verdict == "block" and got[127].rule == "net/"
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_queries_and_urls_without_scheme_are_scored(spark):
+    rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "good.net", "/")]
+    urls = [f"http://a{i}.good.net/p?id={i}" for i in range(60)] + [f"http://a{i}.net/p?buy=cheap{i}" for i in range(60)]
+    odd = ["http://a.org/p?id=7", "http://a.org/p?buy=cheap7", "a.org/p?buy=cheap7"]
+    pages = spark.createDataFrame(list(enumerate(urls + odd)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [got[120 + i].verdict for i in range(3)] == ["allow", "block", "block"]
