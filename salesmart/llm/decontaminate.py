@@ -35,7 +35,7 @@ class SuffixAutomaton:
     shorter item.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], size: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], size: int):
         self.size, self.vocabulary = size, {}
         self.next, self.link, self.length = [{}], [-1], [0]
         coded = []
@@ -98,10 +98,10 @@ class SuffixAutomaton:
             self.link[new] = self._split(above, code)
         return new
 
-    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
         """Disjoint spans of words inside windows, and the items whose windows occur."""
         spans: list[tuple[int, int]] = []
-        found: set[str] = set()
+        found: set[str | None] = set()
         following, link, length, short, size = self.next, self.link, self.length, self.short, self.size
         state = run = 0
         for i, code in enumerate(map(self.vocabulary.get, words), 1):
@@ -153,7 +153,7 @@ def _search(automaton: SuffixAutomaton):
                     new = _merged(new + [(s["start"], s["end"]) for s in old])
                 counts.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in new])
-                items.append(sorted(found.union(old_items.as_py())))
+                items.append(sorted(found.union(old_items.as_py()) - {None}))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["row"],
@@ -168,10 +168,10 @@ def _search(automaton: SuffixAutomaton):
     return run
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items with an id and words, in lists of about BLOCK_WORDS words."""
+def _blocks(items: DataFrame) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """The items with a text, in lists of about BLOCK_WORDS words."""
     block, size = [], 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct()
+    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text").distinct()
     for name, text in rows.toLocalIterator():
         words = words_of(text)
         if block and size + len(words) > BLOCK_WORDS:
@@ -188,7 +188,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     row holds the document's other columns, spans the disjoint runs of word
     numbers that lie inside a window of any item, and items the ids of the
     items that have a window there. A null text has no words, and items
-    without an id or words are never found. Items beyond BLOCK_WORDS words go
+    without words are never found. Passages of items without an id are found
+    like others, but add nothing to the ids. Items beyond BLOCK_WORDS words go
     into further automata, which the documents pass one after the other.
     """
     others = [docs[c] for c in docs.columns if c != "text"]

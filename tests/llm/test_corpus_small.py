@@ -123,6 +123,15 @@ def test_removed_passages_leave_no_window(spark):
     assert got[2].text == filler and got[2].asDict().keys() == dict.fromkeys(docs.columns).keys()
 
 
+def test_passages_of_items_without_id_are_found(spark):
+    passage = "a b c d e f g h i j k l"
+    table = spark.createDataFrame([(None, passage), (1, None)], "item_id long, text string")
+    docs = frame(spark, [(1, f"x {passage} y" + " z" * 20), (2, "x y z")])
+    got = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in decontaminate.contamination(docs, table).collect()}
+    assert got == {1: (12, 0, True), 2: (0, 0, False)}
+    assert "a b c" not in decontaminate.remove_passages(docs, table).where("doc_id = 1").first().text
+
+
 def test_no_items_and_no_documents(spark, texts):
     none = spark.createDataFrame([], "item_id long, text string")
     assert not any(r.contaminated for r in decontaminate.contamination(frame(spark, texts), none).collect())
