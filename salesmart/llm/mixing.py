@@ -143,15 +143,26 @@ def mix_sources(docs: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: list[float]) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it (to the nearest whole number)."""
+    """The rows of ``docs``, each as often as the mix takes it (to the nearest whole number).
+
+    A source of which no document would be taken even once gives the one that the mix takes most of.
+    """
     mix = (
         mix_sources(docs, weights)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_copies"))
+        .groupBy(F.col("doc_id").alias("_id"), "source")
+        .agg(F.coalesce(F.try_divide(F.sum("taken"), F.sum("size")), F.lit(0.0)).alias("_share"))
+        .where("_share > 0")
+    )
+    most = mix.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct("_share", "_id")).alias("_most"))
+    chosen = F.when((F.col("_most._share") < 0.5) & F.col("_most._id").eqNullSafe(F.col("_id")), 1)
+    copies = (
+        mix.join(most, F.col("source").eqNullSafe(F.col("_source")))
+        .select("_id", "_source", F.coalesce(chosen, F.round("_share")).cast("int").alias("_copies"))
         .where("_copies > 0")
     )
+    same = docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].cast("string").eqNullSafe(copies["_source"])
     return (
-        docs.join(mix, docs["doc_id"].eqNullSafe(mix["_id"]))
+        docs.join(copies, same)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*[docs[c] for c in docs.columns])
     )

@@ -20,12 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import connected_components
 from salesmart.llm.hashing import mix, shingle_sets
+from salesmart.operators.components import connected_components
 from salesmart.session import fresh_folder
 
 # Coordinates of a signature. Two sets of similarity 0.8 agree on fewer than
@@ -33,7 +32,7 @@ from salesmart.session import fresh_folder
 COORDINATES = 64
 MATCHES = 32
 # Shingles that one task compares at once; a larger family is compared block by block.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.Generator(np.random.PCG64(7))
 _FLIP = _random.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
@@ -57,13 +56,10 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _prints(sets: list[np.ndarray]) -> list[bytes | None]:
-    """128 bits that stand for each set; None for an empty one."""
+def _prints(sets: list[np.ndarray]) -> np.ndarray:
+    """64 bits that stand for each set."""
     with np.errstate(over="ignore"):
-        return [
-            np.array([s.sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes() if len(s) else None
-            for s in sets
-        ]
+        return mix(np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum() for s in sets], np.uint64)).view(np.int64)
 
 
 def _sign(words: int):
@@ -79,11 +75,12 @@ def _sign(words: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
+                    batch["key"],
                     pa.array(sizes),
-                    pa.array(_prints(sets), pa.binary()),
+                    pa.array(_prints(sets), mask=sizes == 0),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(posts.reshape(-1).view(np.int64))),
                 ],
-                names=["doc_id", "n_shingles", "print", "posts"],
+                names=["doc_id", "key", "n_shingles", "print", "posts"],
             )
 
     return run
@@ -151,61 +148,62 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
 def _compare(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["family", "block"]):
-            prints = group["print"].combine_chunks()
-            sets = [s for c in group["text"].chunks for s in shingle_sets(c, words)]
-            links = link_sets(sets, percent)
+            prints, first = np.unique(group["print"].to_numpy(), return_index=True)
+            texts = group["text"].take(pa.array(first))
+            links = link_sets([s for c in texts.chunks for s in shingle_sets(c, words)], percent)
             if links:
-                a, b = (pa.array(x) for x in zip(*links, strict=True))
-                yield pa.RecordBatch.from_arrays([prints.take(a), prints.take(b)], names=["a", "b"])
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], names=["a", "b"])
 
     return run
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _families(signed: DataFrame) -> DataFrame:
     """(node, component): distinct sets that may have a near copy, by family."""
-    sets = signed.where("print is not null").dropDuplicates(["print"])
-    posts = sets.select("print", F.explode("posts").alias("post"))
+    posts = (
+        signed.where("print is not null").dropDuplicates(["print"]).select("print", F.explode("posts").alias("post"))
+    )
     shared = posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rarest = (
+    rarest = _stored(
         posts.join(shared, "post")
         .groupBy("print")
         .agg(F.array_sort(F.collect_list(F.struct("n", "post"))).alias("by_n"))
         .where(F.size("by_n") >= MATCHES)
         .select("print", F.explode(F.expr(f"slice(by_n, 1, size(by_n) - {MATCHES - 1})")).alias("p"))
-        .select("print", F.col("p.post").alias("post"))
-    ).persist(StorageLevel.DISK_ONLY)
+        .select("print", F.col("p.post").alias("post")),
+        "rarest-posts",
+    )
     heads = rarest.groupBy("post").agg(F.min("print").alias("head"))
-    links = rarest.join(heads, "post").select(F.col("print").alias("a"), F.col("head").alias("b"))
-    found = connected_components(links)
-    rarest.unpersist()
-    return found
+    return connected_components(rarest.join(heads, "post").select(F.col("print").alias("a"), F.col("head").alias("b")))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every row of ``docs`` as (doc_id, key, n_shingles, first).
 
-    Two documents are linked if 100 * |A & B| >= percent * |A | B| for their
-    sets of distinct ``words``-word shingles (A-Z as a-z; white space separates
-    words). component_id is the smallest doc_id reachable over links, and kept
-    marks that document. A document of fewer words is one shingle; one without
-    words, or with a null text, is linked with nothing and kept. Repeated rows
-    each give a row. A null doc_id never names a component unless all are null.
+    key is the hash of the text. first names the row that stands for the row's near-duplicate group, as
+    (without an id, doc_id, key); it is null for a text without words.
     """
-    spark = docs.sparkSession
-    folder = fresh_folder(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(
-        _sign(words), "doc_id long, n_shingles long, print binary, posts array<long>"
-    ).write.parquet(folder)
-    signed = spark.read.parquet(folder)
-
-    family = _families(signed)
-    member = (
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    kinds = "doc_id long, key long, n_shingles long, print long, posts array<long>"
+    signed = _stored(texts.mapInArrow(_sign(words), kinds), "signatures")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    sets = _stored(
         signed.where("print is not null")
         .groupBy("print")
-        .agg(F.min(F.struct("doc_id", "n_shingles")).alias("m"))
-        .join(family, F.col("print") == F.col("node"))
-        .select("print", "m.doc_id", "m.n_shingles", F.col("component").alias("family"))
+        .agg(F.min(row).alias("first"), F.min("n_shingles").alias("n_shingles")),
+        "sets",
+    )
+
+    family = _stored(_families(signed), "families")
+    member = sets.join(family, F.col("print") == F.col("node")).select(
+        "print", "first", "n_shingles", F.col("component").alias("family")
     )
     blocks = member.groupBy(F.col("family").alias("f")).agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts")
@@ -216,40 +214,65 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .withColumn("part", F.pmod(F.xxhash64("print"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .where("parts = 1 or other <> part")
-        .withColumn("block", F.expr("least(part, other) * parts + greatest(part, other)"))
-        .select("doc_id", "print", "family", "block")
+        .select(
+            "print",
+            "family",
+            F.expr("least(part, other) * parts + greatest(part, other)").alias("block"),
+            F.col("first.doc_id").alias("id"),
+            F.col("first.key").alias("of"),
+        )
     )
+    # An id alone doesn't name a text: it may be null, or on several rows.
     rows = (
-        placed.withColumnRenamed("doc_id", "id")
-        .join(texts, F.col("id").eqNullSafe(F.col("doc_id")))
+        placed.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("key")))
         .select("family", "block", "print", "text")
         .repartition("family", "block")
         .sortWithinPartitions("family", "block")
     )
-    links = rows.mapInArrow(_compare(words, percent), "a binary, b binary")
-    linked = connected_components(links)
+    linked = _stored(connected_components(rows.mapInArrow(_compare(words, percent), "a long, b long")), "groups")
 
-    named = (
-        signed.where("print is not null")
-        .groupBy("print")
-        .agg(F.min("doc_id").alias("first_id"))
-        .join(linked, F.col("print") == F.col("node"), "left")
-        .withColumn("component", F.coalesce("component", "print"))
+    member = linked.join(sets, F.col("node") == F.col("print")).select("node", "component", "first")
+    smallest = member.groupBy(F.col("component").alias("c")).agg(F.min("first").alias("lowest"))
+    joined = linked.join(smallest, F.col("component") == F.col("c")).select("node", "lowest")
+    named = sets.join(joined, F.col("print") == F.col("node"), "left").select(
+        F.col("print").alias("p"), F.coalesce("lowest", "first").alias("first")
     )
-    smallest = named.groupBy(F.col("component").alias("c")).agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, F.col("component") == F.col("c")).select(F.col("print").alias("p"), "component_id")
-    return signed.join(named, F.col("print") == F.col("p"), "left").select(
+    return signed.join(named, F.col("print") == F.col("p"), "left").select("doc_id", "key", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept.
+
+    Two documents are linked if 100 * |A & B| >= percent * |A | B| for their
+    sets of distinct ``words``-word shingles (A-Z as a-z; white space separates
+    words). component_id is the smallest doc_id reachable over links, and kept
+    marks that document. A document of fewer words is one shingle; one without
+    words, or with a null text, is linked with nothing and kept. Repeated rows
+    each give a row, and two texts under one id are told apart. A null doc_id
+    never names a component unless all are null; such documents count as kept.
+    """
+    component = F.coalesce("first.doc_id", "doc_id")
+    return _grouped(docs, words, percent).select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
+        component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, unchanged, with one document left of each near-duplicate group.
 
-    The smallest doc_id stays, once. Documents without a doc_id all stay.
+    The smallest doc_id stays, once, and a document without an id only where no other has one.
+    Texts without words stay.
     """
-    gone = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("_id"), "left_anti").dropDuplicates(["doc_id", "text"])
+    gone = (
+        _grouped(docs, words, percent)
+        .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key"))))
+        .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
+        .distinct()
+    )
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (
+        F.xxhash64(docs["text"].cast("string")) == F.col("_key")
+    )
+    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])

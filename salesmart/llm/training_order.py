@@ -145,6 +145,7 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
     Every document gives at least one sequence: a null or empty text is just an
     end-of-text token. Repeated rows are written as often as they occur. The
     order depends on the seed and the doc_ids alone. Other columns are ignored.
+    Without documents there are no shards.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # A byte-level vocabulary never makes more tokens than there are bytes.
@@ -152,6 +153,8 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
     low, high, sequences = rows.agg(F.min("doc_id"), F.max("doc_id"), F.sum(most)).first()
     documents = min((high or 0) - (low or 0) + 2, MOST_DOCUMENTS)
     layout = Layout(length, seed, low or 0, documents, max(1, -(-int(sequences or 0) // SHARD_SEQUENCES)))
+    if layout.places >= 1 << 63:
+        raise ValueError(f"doc_ids spread over {documents} numbers leave no room for sequences of {length} tokens")
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     (
         rows.mapInArrow(_records(sent, layout), "shard int, place long, record binary")
@@ -193,8 +196,9 @@ def read_index(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     byte position * layout.stride of its shard's file. doc_id is null for a
     document without one.
     """
-    columns = "path string, modificationTime timestamp, length long, content binary, shard int"
-    files = spark.read.schema(columns).format("binaryFile").load(folder)
+    # Shards are told by their paths, so a folder without any reads as no rows.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = files.withColumn("shard", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int"))
     before = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     sizes = files.select(F.col("shard").alias("s"), F.expr(f"length div {layout.stride}").alias("n"))
     starts = sizes.select("s", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))

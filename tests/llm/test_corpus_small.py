@@ -72,6 +72,21 @@ def test_near_duplicates_match_all_pairs(spark, texts, n):
     assert sum(found.values()) == len(texts)
 
 
+def test_one_id_on_two_texts_and_missing_ids(spark):
+    """Rows 11 and 21 are 71 % similar; the second text under 11 is close to 21."""
+    base = [f"w{i}" for i in range(60)]
+    other = base[:-9] + [f"x{i}" for i in range(9)]
+    near = other[:-1] + ["end"]
+    texts = [(11, " ".join(base)), (11, " ".join(near)), (21, " ".join(other)), (None, "a b c d e f g"), (None, " ".join(base[20:]))]
+    docs = frame(spark, texts)
+    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect())
+    assert got == {(11, 56, 11): 2, (21, 56, 11): 1, (None, 3, None): 1, (None, 36, None): 1}
+    left = near_dedup.without_near_duplicates(docs).collect()
+    assert sorted(r.text for r in left) == sorted(t for i, t in texts if i != 21)
+    alone = near_dedup.near_duplicates(docs.where(f"text <> '{texts[1][1]}'")).collect()
+    assert {r.component_id for r in alone if r.doc_id == 21} == {21}
+
+
 def test_block_by_block_comparison_finds_the_same(spark, texts, monkeypatch):
     docs = frame(spark, texts)
     whole = {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()}
@@ -218,11 +233,33 @@ def test_small_sources_get_their_share(spark):
     assert len(kept) == 41
 
 
+def test_a_source_of_one_document_stays_in_the_mix(spark):
+    texts = [(1, "w " * 900)] + [(100 + i, "w " * 100) for i in range(20)]
+    docs = frame(spark, texts, ["one"] + ["other"] * 20)
+    rows = mixing.mix_sources(docs, [1.0, 8.0]).collect()
+    assert next(r for r in rows if r.source == "one").target < 450
+    kept = mixing.mixed_documents(docs, [1.0, 8.0])
+    assert kept.where("source = 'one'").count() == 1
+
+
 def test_permutation_is_one():
     for size in (1, 2, 3, 1000, 4097):
         assert sorted(training_order.permute(np.arange(size), size, 4)) == list(range(size))
 
 
+def test_no_documents_make_no_shards(spark, texts, tmp_path):
+    ranks = training_order.read_ranks(os.path.join(jobs.TOKENIZER_DIR, jobs.RANK_FILE))
+    layout = training_order.write_training_order(frame(spark, texts).limit(0), str(tmp_path / "none"), ranks)
+    index = training_order.read_index(spark, str(tmp_path / "none"), layout)
+    assert index.collect() == [] and index.columns[0] == "slot"
+
+
+def test_wide_ids_and_short_sequences_are_refused(spark, tmp_path):
+    docs = spark.createDataFrame([(0, "a"), (1 << 50, "b")], "doc_id long, text string")
+    with pytest.raises(ValueError):
+        training_order.write_training_order(docs, str(tmp_path / "wide"), {}, length=16)
+
+
 def test_token_shards_round_trip(spark, texts, tmp_path):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = training_order.read_ranks(os.path.join(jobs.TOKENIZER_DIR, jobs.RANK_FILE))
