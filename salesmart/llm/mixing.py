@@ -147,12 +147,15 @@ def mixed_documents(docs: DataFrame, weights: list[float]) -> DataFrame:
 
     A source of which no document would be taken even once gives the one that the mix takes most of.
     """
-    mix = (
+    folder = fresh_folder(docs.sparkSession, "mix-shares")
+    (
         mix_sources(docs, weights)
         .groupBy(F.col("doc_id").alias("_id"), "source")
         .agg(F.coalesce(F.try_divide(F.sum("taken"), F.sum("size")), F.lit(0.0)).alias("_share"))
         .where("_share > 0")
+        .write.parquet(folder)
     )
+    mix = docs.sparkSession.read.parquet(folder)
     most = mix.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct("_share", "_id")).alias("_most"))
     chosen = F.when((F.col("_most._share") < 0.5) & F.col("_most._id").eqNullSafe(F.col("_id")), 1)
     copies = (
