@@ -408,6 +408,31 @@ def register_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.register_kpi_views(spark, read_star(spark, tables_dir))
 
 
+def register_kpi_functions(spark: SparkSession, tables_dir: str, database: str = "salesmart_star") -> DataFrame:
+    """Offer annual_kpi(year) and top_customers(n) to SQL clients over the stored star.
+
+    Returns rows and revenue of calls from another session: every year of the calendar, and four numbers of customers.
+    """
+    from salesmart.plans import sql_functions
+
+    sql_functions.show_stored_star(spark, tables_dir, database)
+    sql_functions.register_kpi_functions(spark, database)
+    years = spark.table(f"`{database}`.dw_date").select("year").distinct().orderBy("year").collect()
+    calls = [("annual_kpi", r.year) for r in years] + [("top_customers", n) for n in (0, 1, 10, 1000)]
+    return sql_functions.call_counts(spark, calls)
+
+
+def store_fact_for_lookups(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the fact so that a date, customer, product or order is found without reading it all; sample lookups."""
+    from salesmart.plans import lookup_layout
+    from salesmart.session import fresh_folder
+
+    sales = read_star(spark, tables_dir).sales
+    target = target or fresh_folder(spark, "fact-for-lookups")
+    lookup_layout.store_for_lookups(sales, target)
+    return lookup_layout.measured_lookups(sales, target)
+
+
 # Approximate dashboard reports
 
 
