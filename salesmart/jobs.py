@@ -11,6 +11,7 @@ under the session's ``spark.checkpoint.dir`` unless given one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import analyses, feed, feed_audit, measures, operations, reports
 from salesmart.sources import read_feed, read_star
@@ -291,6 +292,81 @@ def warehouse_full_refresh(
     return warehouse.warehouse_full_refresh(spark, lines, files, database)
 
 
+def refresh_keep_keys(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Rebuild and publish the star with the keys of the stored one; every member with its key and facts.
+
+    Without a ``database`` a new one is made. To refresh again, pass the published star on:
+    ``warehouse.warehouse_full_refresh(..., keep_keys_of=warehouse.read_published_star(spark, database))``.
+    """
+    import uuid
+
+    from salesmart.plans import stable_keys, warehouse
+
+    database = database or f"salesmart_keys_{uuid.uuid4().hex[:8]}"
+    before = read_star(spark, tables_dir)
+    warehouse.warehouse_full_refresh(spark, *read_feed(spark, tables_dir), database, keep_keys_of=before)
+    return stable_keys.member_keys(warehouse.read_published_star(spark, database), before)
+
+
+def build_customer_history(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every version of each customer's attributes with its validity, lines and revenue.
+
+    Writes ``customer_versions``, each with a key of its own, and ``versioned_lines``, the valid lines
+    with the key of the version valid on their order date, below ``target_dir``.
+    """
+    from salesmart.plans import customer_history
+    from salesmart.session import fresh_folder
+    from salesmart.sources.tables import table_path
+
+    target_dir = target_dir or fresh_folder(spark, "customer-history")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(table_path(target_dir, name))
+        return spark.read.schema(rows.schema).parquet(table_path(target_dir, name))
+
+    lines = stored(feed.valid_lines(*read_feed(spark, tables_dir)), "valid_lines")
+    days = stored(customer_history.customer_days(lines), "customer_days")
+    versions = stored(customer_history.customer_versions(days), "customer_versions")
+    stored(customer_history.versioned_facts(lines, days, versions), "versioned_lines")
+    return versions.drop("customer_version_key", "version")
+
+
+def active_customers(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Distinct customers on each day and in the 30 and 365 days up to it.
+
+    Writes ``active_days``, ``customer_numbers`` and ``day_bitmaps`` below ``target_dir``; the bitmaps
+    answer ``active_customers.customers_between`` for any other range of days.
+    """
+    from salesmart.plans import active_customers as activity
+    from salesmart.session import fresh_folder
+    from salesmart.sources.tables import table_path
+
+    star = read_star(spark, tables_dir)
+    target_dir = target_dir or fresh_folder(spark, "active-customers")
+    activity.active_days(star).write.parquet(table_path(target_dir, "active_days"))
+    active = spark.read.parquet(table_path(target_dir, "active_days"))
+    customers, bitmaps = activity.day_bitmaps(active)
+    customers.write.parquet(table_path(target_dir, "customer_numbers"))
+    bitmaps.write.parquet(table_path(target_dir, "day_bitmaps"))
+    return activity.active_customers(star.date, active)
+
+
+def link_customers(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Customer ids grouped by person; writes how good the links by name and place are to ``link_quality``."""
+    from salesmart.plans import customer_links
+    from salesmart.session import fresh_folder
+    from salesmart.sources.tables import table_path
+
+    target_dir = target_dir or fresh_folder(spark, "customer-links")
+    columns = ["customer_id", "customer_name", "city", "state", "sales"]
+    feed.valid_lines(*read_feed(spark, tables_dir), columns=columns).write.parquet(table_path(target_dir, "lines"))
+    lines = spark.read.parquet(table_path(target_dir, "lines"))
+    customer_links.link_keys(lines).write.parquet(table_path(target_dir, "link_keys"))
+    keys = spark.read.parquet(table_path(target_dir, "link_keys"))
+    customer_links.link_quality(keys).write.parquet(table_path(target_dir, "link_quality"))
+    return customer_links.link_customers(lines, keys)
+
+
 def export_order_lines_csv(
     spark: SparkSession, tables_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -351,6 +427,34 @@ def repair_star(spark: SparkSession, tables_dir: str, target_dir: str | None = N
     return read_table(spark, target_dir, "dw_sales")
 
 
+def star_version_changes(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """What ``repair_star`` changes in the stored star, row by row.
+
+    Both versions and, as ``changes_<table>``, every change with its new values are written below
+    ``target_dir``. Raises if the changes don't turn the older version into the newer one.
+    """
+    from functools import reduce
+
+    from salesmart.plans import version_changes, warehouse
+    from salesmart.schemas import STAR_PRIMARY_KEYS
+    from salesmart.session import fresh_folder
+    from salesmart.sources.tables import table_path
+
+    target_dir = target_dir or fresh_folder(spark, "star-versions")
+    older_dir, newer_dir = f"{target_dir}/older", f"{target_dir}/newer"
+    for name, table in read_star(spark, tables_dir).tables().items():
+        table.write.parquet(table_path(older_dir, name))
+    repair_star(spark, older_dir, newer_dir)
+    older, newer, found = read_star(spark, older_dir).tables(), read_star(spark, newer_dir).tables(), []
+    for name, key in STAR_PRIMARY_KEYS.items():
+        path = table_path(target_dir, f"changes_{name}")
+        version_changes.row_changes(older[name], newer[name], key).write.parquet(path)
+        changes = spark.read.parquet(path)
+        warehouse.assert_same_rows(version_changes.apply_changes(older[name], changes, key), newer[name])
+        found.append(changes.select(F.lit(name).alias("table_name"), "row_key", "change", "changed_columns"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def duplicate_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.plans import quality
 
