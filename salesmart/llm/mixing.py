@@ -102,7 +102,9 @@ def mix_sources(docs: DataFrame, weights: list[float]) -> DataFrame:
     ).write.parquet(folder)
     sizes = spark.read.parquet(folder)
     blocks = F.expr(f"greatest((source_size + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}, least(source_size, {LEAST_BLOCKS}))")
-    targets = source_targets(sizes, weights).withColumn("blocks", blocks).persist()
+    # Read back as a small table, since many steps below use it.
+    source_targets(sizes, weights).withColumn("blocks", blocks).write.parquet(f"{folder}-targets")
+    targets = spark.read.parquet(f"{folder}-targets")
     # As many slots as the source's target holds of its blocks.
     shares = targets.select("place", F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0)).alias("target"))
     slots = math.ceil((shares.agg(F.sum("target")).first()[0] or 0) - 1e-6)
