@@ -54,21 +54,21 @@ def reconcile_extract_manifest(order_lines: DataFrame, extract_files: DataFrame)
 
 
 def load_state() -> F.Column:
-    """Load state of a manifest row: loaded, failed, pending or not_landed."""
+    """Load state of a manifest row: loaded, failed, pending or not_landed; null for a landed file of another status."""
     return (
         F.when(F.col("status") == "LOADED", "loaded")
         .when(F.col("status") == "FAILED", "failed")
         .when(F.col("landed_at").isNull(), "not_landed")
-        .otherwise("pending")
+        .when(F.col("status").isNull(), "pending")
     )
 
 
 def extract_backlog(extract_files: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Files, declared and landed rows and extract-date range per load state."""
+    """Files, declared and landed rows and extract-date range per load state; files without a state are left out."""
     landed = _landed_per_file(order_lines).select(
         F.col("source_file").alias("file_name"), "landed_rows"
     )
-    files = extract_files.withColumn("state", load_state()).join(landed, "file_name", "left")
+    files = extract_files.withColumn("state", load_state()).where("state is not null").join(landed, "file_name", "left")
     return files.groupBy("state").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("declared_rows").cast("long").alias("declared_rows"),
@@ -233,13 +233,13 @@ WITH landed AS (
   SELECT source_file, count(DISTINCT source_row) AS n FROM order_lines GROUP BY 1
 ), s AS (
   SELECT f.*, CASE WHEN status = 'LOADED' THEN 'loaded' WHEN status = 'FAILED' THEN 'failed'
-    WHEN landed_at IS NULL THEN 'not_landed' ELSE 'pending' END AS state, l.n
+    WHEN landed_at IS NULL THEN 'not_landed' WHEN status IS NULL THEN 'pending' END AS state, l.n
   FROM extract_files f LEFT JOIN landed l ON f.file_name = l.source_file
 )
 SELECT state, count(*)::BIGINT AS files, sum(declared_rows)::BIGINT AS declared_rows,
   coalesce(sum(n), 0)::BIGINT AS landed_rows, min(extract_date) AS oldest_extract,
   max(extract_date) AS newest_extract
-FROM s GROUP BY state
+FROM s WHERE state IS NOT NULL GROUP BY state
 """
 
 RESENT_LINES_SQL = """
