@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import fresh_folder
+
 WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Every byte that is in no word becomes a space, and A-Z become a-z.
 _BYTES = bytes(
@@ -141,9 +144,16 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _search(automaton: SuffixAutomaton):
+@lru_cache(maxsize=1)
+def _automaton(items: tuple[tuple[str | None, str], ...], size: int) -> SuffixAutomaton:
+    """The automaton of ``items`` (id, text), which a worker process keeps for its next task."""
+    return SuffixAutomaton([(name, words_of(text)) for name, text in items], size)
+
+
+def _search(block: tuple[tuple[str | None, str], ...], size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            automaton = _automaton(block, size)
             counts, spans, items = [], [], []
             earlier = zip(batch["spans"], batch["items"], strict=True)
             for text, (old_spans, old_items) in zip(batch["text"], earlier, strict=True):
@@ -168,18 +178,18 @@ def _search(automaton: SuffixAutomaton):
     return run
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items with a text, in lists of about BLOCK_WORDS words."""
+def _blocks(items: DataFrame) -> Iterator[tuple[tuple[str | None, str], ...]]:
+    """The items with a text as (id, text), in blocks of about BLOCK_WORDS words."""
     block, size = [], 0
     rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text").distinct()
     for name, text in rows.toLocalIterator():
-        words = words_of(text)
-        if block and size + len(words) > BLOCK_WORDS:
-            yield block
+        words = len(words_of(text))
+        if block and size + words > BLOCK_WORDS:
+            yield tuple(block)
             block, size = [], 0
-        block.append((name, words))
-        size += len(words)
-    yield block
+        block.append((name, text))
+        size += words
+    yield tuple(block)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -189,9 +199,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     numbers that lie inside a window of any item, and items the ids of the
     items that have a window there. A null text has no words, and items
     without words are never found. Passages of items without an id are found
-    like others, but add nothing to the ids. Items beyond BLOCK_WORDS words go
-    into further automata, which the documents pass one after the other.
+    like others, but add nothing to the ids. Tasks build the automaton from the
+    items' texts. Items beyond BLOCK_WORDS words go into further automata. What
+    one of them found is stored before the next is built, so neither a task nor
+    the driver ever holds more than a block of items.
     """
+    spark = docs.sparkSession
     others = [docs[c] for c in docs.columns if c != "text"]
     found = docs.select(
         F.struct(*others).alias("row"),
@@ -201,8 +214,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.expr("cast(array() as array<string>)").alias("items"),
     )
     schema = found.schema
-    for block in _blocks(items):
-        found = found.mapInArrow(_search(SuffixAutomaton(block, window)), schema)
+    for number, block in enumerate(_blocks(items)):
+        if number:
+            folder = fresh_folder(spark, "passages")
+            found.write.parquet(folder)
+            found = spark.read.schema(schema).parquet(folder)
+        found = found.mapInArrow(_search(block, window), schema)
     return found
 
 
