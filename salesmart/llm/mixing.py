@@ -112,7 +112,9 @@ def mix_sources(docs: DataFrame, weights: list[float]) -> DataFrame:
     named = targets.withColumnRenamed("source", "name")
     rows = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     ordered = rows.where("size > 0").withColumn("_order", F.xxhash64("doc_id", F.lit("mix")))
-    placed = running_start(ordered, "place", "_order", "size", "size", "start")
+    # Stored, like the uses below: each step then has a short plan of its own, which keeps the driver small.
+    running_start(ordered, "place", "_order", "size", "size", "start").write.parquet(f"{folder}-placed")
+    placed = spark.read.parquet(f"{folder}-placed")
     # A source's blocks have ``least`` words, and its first ``longer`` ones another one.
     block_of = lambda word: (
         f"if({word} < longer * (least + 1), {word} div (least + 1), longer + ({word} - longer * (least + 1)) div least)"
@@ -125,13 +127,15 @@ def mix_sources(docs: DataFrame, weights: list[float]) -> DataFrame:
         .select("place", "start", "block", "words")
     )
     blocks = targets.select(F.col("place").alias("p"), "blocks")
-    uses = (
+    (
         schedule(shares, slots)
         .join(blocks, F.col("place") == F.col("p"))
         .where(F.col("turn") < F.col("blocks") * REPEATS)
         .groupBy(F.col("p"), (F.col("turn") % F.col("blocks")).alias("b"))
         .agg(F.count(F.lit(1)).alias("uses"))
+        .write.parquet(f"{folder}-uses")
     )
+    uses = spark.read.parquet(f"{folder}-uses")
     taken = (
         parts.join(uses, (F.col("place") == F.col("p")) & (F.col("block") == F.col("b")))
         .groupBy(F.col("place").alias("p"), F.col("start").alias("s"))
