@@ -5,8 +5,12 @@ word that the other lacks. Then they are equal once the word in question is
 left out, so every line is entered under the hash of each variant with one
 word missing. The key of a variant also says which word is missing (for
 replaced words) or that the rest is a line of its own (for added ones), so
-equal keys mean lines within one edit, and under each key the earliest line
-alone answers for all others: no pairs are formed.
+equal keys mean lines within one edit. Under each key only the earliest line is
+looked at by all others: no pairs are formed.
+
+A line goes only if it is near one that stays. Lines without an earlier partner
+stay, and their partners go; the same is then done with the lines left. Each
+line that goes is compared word by word with the one that it repeats.
 
 Before that, lines that can't have a partner are left out. One edit leaves the
 first or the second half of a line as it was, so only lines that share a half
@@ -47,7 +51,9 @@ class Lines:
         self.text = text[first]
         self.number = breaks_before[first] - np.searchsorted(breaks, offsets[self.text])
         self.start = first
+        self.first_byte = starts[first]
         self.words = np.diff(np.append(first, len(starts)))
+        self.end_byte = ends[first + self.words - 1]
         place = np.full(len(starts) + 1, _STEP, dtype=np.uint64)
         place[0] = 1
         self.power = np.multiply.accumulate(place)
@@ -97,7 +103,6 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch["doc_id"]
         for row, _, data, offsets in text_slices(batch["text"]):
             lines = Lines(data, offsets)
             if not len(lines.start):
@@ -108,9 +113,16 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _signed(lines.halves()[long].reshape(-1)),
             )
             whole = lines.key(lines.raw(lines.start, lines.start + lines.words), lines.words, 3)
+            rows = pa.array(row + lines.text)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(row + lines.text)), pa.array(lines.number.astype(np.int32)), _signed(whole), halves],
-                names=["doc_id", "line", "hash", "halves"],
+                [
+                    batch["doc_id"].take(rows),
+                    batch["text_hash"].take(rows),
+                    pa.array(lines.number.astype(np.int32)),
+                    _signed(whole),
+                    halves,
+                ],
+                names=["doc_id", "text_hash", "line", "hash", "halves"],
             )
 
 
@@ -122,67 +134,129 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = {(t, n): i for i, (t, n) in enumerate(zip(lines.text.tolist(), lines.number.tolist(), strict=True))}
             for r in range(row, end):
                 for number in wanted[r]:
-                    keys, roles = lines.variants(at[r - row, number])
-                    own = keys[:1]
+                    i = at[r - row, number]
+                    keys, roles = lines.variants(i)
+                    words = data[lines.first_byte[i] : lines.end_byte[i]].tobytes().decode()
                     yield pa.RecordBatch.from_arrays(
                         [
                             _signed(keys),
                             pa.array(roles),
-                            _signed(np.repeat(own, len(keys))),
-                            pa.array([batch["doc_id"][r].as_py()] * len(keys), pa.int64()),
-                            pa.array(np.full(len(keys), number, np.int32)),
+                            _signed(np.repeat(keys[:1], len(keys))),
+                            pa.array([words] + [None] * (len(keys) - 1), pa.string()),
                         ],
-                        names=["key", "role", "hash", "doc_id", "line"],
+                        names=["key", "role", "hash", "words"],
                     )
 
 
+def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
+    """Whether two lists of words are equal but for one word added, missing or replaced."""
+    same = 0
+    while same < min(len(a), len(b)) and a[same] == b[same]:
+        same += 1
+    return a[same + 1 :] in (b[same + 1 :], b[same:]) or a[same:] == b[same + 1 :]
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch["words"].to_pylist(), batch["kept_words"].to_pylist(), strict=True)
+        near = [within_one_edit(a.encode().split(), b.encode().split()) for a, b in pairs]
+        yield batch.select(["hash"]).filter(pa.array(near, pa.bool_()))
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _earliest_partner(entries: DataFrame, among: DataFrame) -> DataFrame:
+    """``entries`` with ``other``: the earliest line (place, hash) of ``among`` that the entry's key puts within one edit."""
+    line = F.struct("place", "hash")
+    first_of = lambda role: F.min(F.when(F.col("role") == role, line))
+    firsts = among.groupBy(F.col("key").alias("k")).agg(
+        first_of(0).alias("line_itself"), first_of(1).alias("longer"), first_of(2).alias("replaced")
+    )
+    role = F.col("role")
+    other = F.when(role == 0, F.col("longer")).when(role == 1, F.col("line_itself")).otherwise(F.col("replaced"))
+    return entries.join(firsts, F.col("key") == F.col("k")).select("hash", "place", other.alias("other"))
+
+
+def _replaced_lines(entries: DataFrame) -> DataFrame:
+    """(hash, kept): every line of ``entries`` (key, role, hash, place) that is near an earlier line that stays.
+
+    A round settles every line whose earlier partners are settled, so there are
+    as many rounds as the longest chain of lines, each near the next, needs.
+    """
+    found = None
+    while not entries.isEmpty():
+        partners = _earliest_partner(entries, entries).groupBy("hash").agg(
+            F.min("other.place").alias("low"), F.first("place").alias("place")
+        )
+        stay = _stored(partners.where("low is null or low >= place").select("hash"), "lines-that-stay")
+        near = _earliest_partner(entries, entries.join(stay, "hash", "left_semi")).where("other.place < place")
+        gone = _stored(near.groupBy("hash").agg(F.min("other")["hash"].alias("kept")), "lines-that-go")
+        found = gone if found is None else found.union(gone)
+        settled = stay.union(gone.select("hash"))
+        entries = _stored(entries.join(settled, "hash", "left_anti"), "open-lines")
+    return found if found is not None else entries.select("hash", F.col("hash").alias("kept"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """One row per doc_id with words: doc_id, n_lines, dropped (ascending numbers of lines to drop).
+    """One row per text with words: doc_id, text_hash, n_lines, dropped (ascending numbers of lines to drop).
 
     Lines are numbered from 0 at each newline; those without words are never
-    dropped and don't count. The corpus is ordered by doc_id and line. A line
-    is dropped if an earlier line is equal (white space between words aside),
-    or, from LEAST_WORDS words on, differs by one word added, missing or
-    replaced. Rows that repeat a doc_id are one document.
+    dropped and don't count. The corpus is ordered by doc_id (null last),
+    text_hash (xxhash64 of the text) and line. A line is dropped if an earlier
+    line is equal (white space between words aside), or, from LEAST_WORDS words
+    on, if it differs by one word added, missing or replaced from an earlier
+    line that is not dropped. Two texts under one doc_id are told apart; rows
+    that repeat both are one document.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where(
-        "doc_id is not null"
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    lines = _stored(
+        texts.mapInArrow(_lines, "doc_id long, text_hash long, line int, hash long, halves array<long>"), "lines"
     )
-    folder = fresh_folder(spark, "lines")
-    texts.mapInArrow(_lines, "doc_id long, line int, hash long, halves array<long>").write.parquet(folder)
-    lines = spark.read.parquet(folder)
 
-    place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
-    sides = firsts.select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
+    firsts = _stored(
+        lines.groupBy("hash")
+        .agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
+        .select("hash", "first.*", "halves"),
+        "distinct-lines",
+    )
+    sides = firsts.select("hash", "doc_id", "text_hash", "line", F.explode(F.array_distinct("halves")).alias("half"))
     shared = sides.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("half")
     wanted = (
         sides.join(shared, "half", "left_semi")
-        .groupBy("first.doc_id", "first.line")
-        .agg(F.lit(1).alias("one"))
-        .groupBy(F.col("doc_id").alias("id"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("of"))
         .agg(F.array_sort(F.collect_set("line")).alias("wanted"))
     )
-    entered = texts.join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
-    variants = entered.mapInArrow(_variants, "key long, role int, hash long, doc_id long, line int")
-    near = fresh_folder(spark, "line-variants")
-    # Under a key the earliest line of each role, and who else is there, is all that counts.
-    variants.write.parquet(near)
-    variants = spark.read.parquet(near)
-    first_of = lambda role: F.min(F.when(F.col("role") == role, place))
-    earliest = variants.groupBy(F.col("key").alias("k")).agg(
-        first_of(0).alias("line_itself"), first_of(1).alias("longer"), first_of(2).alias("replaced"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    other = F.when(F.col("role") == 0, F.col("longer")).when(F.col("role") == 1, F.col("line_itself")).otherwise(F.col("replaced"))
-    edited = variants.join(earliest, F.col("key") == F.col("k")).where(other < place).select(F.col("hash").alias("h")).distinct()
-
-    decided = firsts.join(edited, F.col("hash") == F.col("h"), "left").select(
-        F.col("hash").alias("decided"), "first", F.col("h").isNotNull().alias("edited")
+    entered = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("of")))
+    variants = _stored(
+        entered.select("text", "wanted").mapInArrow(_variants, "key long, role int, hash long, words string"),
+        "line-variants",
+    )
+    # Keys under which two lines meet: a line and longer ones, or lines with another word in the same place.
+    met = (
+        variants.groupBy("key")
+        .agg(*[f(c).alias(n + c) for c in ("hash", "role") for f, n in ((F.min, "low_"), (F.max, "high_"))])
+        .where("low_hash < high_hash and (low_role = 2 or low_role < high_role)")
+        .select("key")
+    )
+    meeting = _stored(variants.select("key", "role", "hash").join(met, "key", "left_semi"), "meeting-lines")
+    places = firsts.select("hash", place.alias("place"))
+    replaced = _replaced_lines(_stored(meeting.join(places, "hash"), "open-lines"))
+    words = variants.where("role = 0").select("hash", "words").dropDuplicates(["hash"])
+    kept_words = words.select(F.col("hash").alias("kept"), F.col("words").alias("kept_words"))
+    edited = replaced.join(words, "hash").join(kept_words, "kept").mapInArrow(_verified, "hash long")
+
+    decided = firsts.join(edited.withColumn("edited", F.lit(True)), "hash", "left").select(
+        F.col("hash").alias("decided"), place.alias("first"), F.coalesce("edited", F.lit(False)).alias("edited")
     )
     return (
         lines.join(decided, F.col("hash") == F.col("decided"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(
             F.count_distinct("line").cast("int").alias("n_lines"),
             F.array_sort(F.collect_set(F.when(F.col("edited") | (F.col("first") < place), F.col("line")))).alias("dropped"),
@@ -192,8 +266,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` names; other lines stay as they are."""
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
+    found = repeated_lines(docs).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped")
+    )
     kept = F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains("_dropped", i))
     text = F.when(F.size("_dropped") > 0, F.array_join(kept, "\n")).otherwise(docs["text"])
-    joined = docs.join(found, docs["doc_id"] == F.col("_id"), "left")
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_hash"))
+    joined = docs.join(found, same, "left")
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

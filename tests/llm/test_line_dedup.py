@@ -44,7 +44,8 @@ def test_dropped_lines_match_all_pairs(spark):
                     for other in seen
                 )
                 want.setdefault(doc_id, []).extend([i] if near else [])
-                seen.append(words)
+                if not near:
+                    seen.append(words)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts], "doc_id long, text string, line string, hash int")
     got = {r.doc_id: r.dropped for r in repeated_lines(docs.repartition(5)).collect()}
     assert got == want
@@ -60,5 +61,20 @@ def test_short_notices_with_one_other_word(spark):
     assert {r.doc_id: r.dropped for r in repeated_lines(docs).collect()} == {0: [], 1: [0], 2: [0], 3: [], 4: []}
 
 
+def test_in_a_chain_of_edits_only_lines_near_a_kept_one_go(spark):
+    words = "a b c d e f g".split()
+    chain = [" ".join([w.upper() for w in words[:i]] + words[i:]) for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    assert {r.doc_id for r in repeated_lines(docs).collect() if r.dropped} == {1, 3, 5, 7}
+
+
+def test_texts_under_one_id_or_none_are_told_apart(spark):
+    rows = [(1, "only here\nthis line is on both texts"), (1, "this line is on both texts"), (None, "one\ntwo"), (None, "two"), (None, None), (2, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [r.text for r in drop_repeated_lines(docs).collect()]
+    lines = sorted(x for t in left if t for x in t.split("\n"))
+    assert len(left) == len(rows) and lines == ["one", "only here", "this line is on both texts", "two"]
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
