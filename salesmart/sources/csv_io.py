@@ -22,9 +22,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_lines_csv(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the 19 extract fields as a headed CSV folder, one file per partition."""
-    lines.select(*EXTRACT_COLUMNS).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+# Lines per written file: some 200 MB, since one task reads a file whole if its fields may hold line breaks.
+FILE_LINES = 1_000_000
+
+
+def write_lines_csv(lines: DataFrame, path: str, mode: str = "errorifexists", file_lines: int = FILE_LINES) -> None:
+    """Write the 19 extract fields as a headed CSV folder, in files of at most ``file_lines`` lines."""
+    writer = lines.select(*EXTRACT_COLUMNS).write.mode(mode).options(**CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", file_lines).csv(path)
 
 
 def read_lines_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -27,6 +27,16 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_large_partition_gives_several_files(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet").select(EXTRACT_FIELDS.names).limit(1000).coalesce(1).cache()
+    path = f"{scratch}/lines"
+    write_lines_csv(lines, path, file_lines=300)
+    back = read_lines_csv(spark, path)
+    assert len(back.inputFiles()) == 4
+    assert back.count() == lines.count() == 1000
+    assert back.exceptAll(lines).isEmpty()
+
+
 def test_partitioned_fact_prunes_by_year(spark, sf001, scratch):
     sales = read_star(spark, sf001).sales
     path = f"{scratch}/fact"
