@@ -90,6 +90,18 @@ def reconcile_loaded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.reconcile_loaded_orders(*read_feed(spark, tables_dir), read_star(spark, tables_dir).sales)
 
 
+def extract_drift(spark: SparkSession, tables_dir: str, sketches_dir: str | None = None) -> DataFrame:
+    """How far each file's sales are spread unlike the feed's; writes one sketch per file to ``sketches_dir``."""
+    from salesmart.plans import extract_drift as drift
+    from salesmart.session import fresh_folder
+
+    sketches_dir = sketches_dir or fresh_folder(spark, "amount-sketches")
+    lines = feed.valid_lines(*read_feed(spark, tables_dir), columns=["source_file", "sales"])
+    drift.amount_sketches(lines).write.parquet(sketches_dir)
+    sketches = spark.read.parquet(sketches_dir)
+    return drift.extract_drift(sketches, sketches)
+
+
 def late_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.late_line_profile(read_feed(spark, tables_dir)[0])
 
@@ -351,6 +363,23 @@ def active_customers(spark: SparkSession, tables_dir: str, target_dir: str | Non
     return activity.active_customers(star.date, active)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each starting month come back in later months."""
+    from salesmart.plans import retention
+
+    return retention.customer_retention(read_star(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, baskets_dir: str | None = None) -> DataFrame:
+    """Pairs of products in the same order; what each order holds is written to ``baskets_dir`` first."""
+    from salesmart.plans import baskets
+    from salesmart.session import fresh_folder
+
+    baskets_dir = baskets_dir or fresh_folder(spark, "baskets")
+    baskets.basket_products(read_star(spark, tables_dir)).write.parquet(baskets_dir)
+    return baskets.products_bought_together(spark.read.parquet(baskets_dir))
+
+
 def link_customers(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Customer ids grouped by person; writes how good the links by name and place are to ``link_quality``."""
     from salesmart.plans import customer_links
@@ -427,6 +456,26 @@ def repair_star(spark: SparkSession, tables_dir: str, target_dir: str | None = N
     return read_table(spark, target_dir, "dw_sales")
 
 
+def create_warehouse_schema(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Create the typed, empty warehouse, load the repaired star into it and describe every column.
+
+    Without a ``database`` a new one is made. Creating the tables again keeps their rows.
+    """
+    import uuid
+
+    from salesmart.plans import warehouse_tables
+    from salesmart.session import fresh_folder
+
+    database = database or f"salesmart_tables_{uuid.uuid4().hex[:8]}"
+    warehouse_tables.create_tables(spark, database)
+    repaired = fresh_folder(spark, "repaired-star")
+    repair_star(spark, tables_dir, repaired)
+    for name, table in read_star(spark, repaired).tables().items():
+        warehouse_tables.load_table(table, database, name)
+    warehouse_tables.create_tables(spark, database)
+    return warehouse_tables.describe_tables(spark, database)
+
+
 def star_version_changes(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """What ``repair_star`` changes in the stored star, row by row.
 

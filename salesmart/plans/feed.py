@@ -41,17 +41,21 @@ def attach_batch(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     return lines.join(manifest, "source_file", "left")
 
 
-def rule_checks() -> list[tuple[str, Column]]:
-    """(rule, broken) pairs of the line rules; a null never breaks a length rule."""
+def field_checks() -> list[tuple[str, Column]]:
+    """(rule, broken) pairs of the rules on a line's own fields; a null never breaks a length rule."""
     checks = [(f"null:{c}", F.col(c).isNull()) for c in LINE_REQUIRED]
     checks += [
         (f"length:{c}", F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)))
         for c, n in LINE_LENGTHS.items()
     ]
-    checks.append(("unknown_file", F.col("batch_id").isNull()))
     return checks
 
 
+def rule_checks() -> list[tuple[str, Column]]:
+    """(rule, broken) pairs of all line rules, for lines with their file's batch_id."""
+    return [*field_checks(), ("unknown_file", F.col("batch_id").isNull())]
+
+
 def broken_rules() -> Column:
     """Array of the rules a line with its batch_id breaks, empty when valid."""
     return F.array_compact(

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,18 +101,20 @@ def pending_lines(order_lines: DataFrame, extract_files: DataFrame, load_log: Da
     return valid_lines(lines, extract_files, ["source_file", "source_row", *EXTRACT_COLUMNS])
 
 
-def new_members(existing: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+def new_members(
+    existing: DataFrame, lines: DataFrame, table: str, order: Sequence[str] = FEED_ORDER
+) -> DataFrame:
     """Members of pending lines absent from a dimension, with keys above its largest.
 
-    Attributes come from each member's first pending line in feed order;
+    Attributes come from each member's first pending line by ``order``;
     keys continue after the largest existing key in order of that first
     line.
     """
     natural, surrogate, attributes = DIMENSIONS[table]
-    firsts = first_rows(lines, [natural], FEED_ORDER, attributes)
+    firsts = first_rows(lines, [natural], order, attributes)
     absent = firsts.join(existing.select(natural), natural, "left_anti")
     top = existing.agg(F.coalesce(F.max(surrogate), F.lit(0)).cast("long").alias("_top"))
-    ranked = number_rows(absent, FEED_ORDER, "_rank")
+    ranked = number_rows(absent, order, "_rank")
     return ranked.crossJoin(top).select(
         (F.col("_top") + F.col("_rank")).alias(surrogate), natural, *attributes
     )
