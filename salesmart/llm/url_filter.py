@@ -3,8 +3,9 @@
 URLs that a rule decides train two character models, one of accepted and one
 of rejected URLs. A character's probability depends on the longest context, of
 up to ORDER characters, that the training URLs have with it; counts are
-smoothed. A URL's score is the mean log-likelihood difference per character,
-and the threshold is the one that divides the training URLs best.
+smoothed. A URL's score is the mean log-likelihood difference per character.
+One URL in HELD_OUT stays out of the training, and the threshold is the one
+that divides those URLs best.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SMOOTHING, ALPHABET = 0.5, 64
 LEAST_SEEN = 2
 # Scores are calibrated in steps of 1 / STEPS, up to RANGE either way.
 STEPS, RANGE = 100, 6
+# One in so many of the URLs that a rule decides sets the threshold instead of training the models.
+HELD_OUT = 5
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ def score_sites(sites: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def best_threshold(scored: DataFrame) -> float:
-    """The score that divides allowed from blocked rows with the least balanced error."""
+    """The score that divides allowed from blocked rows with the least balanced error; 0 without rows of both."""
     step = F.greatest(F.lit(-RANGE * STEPS), F.least(F.lit(RANGE * STEPS), F.floor(F.col("score") * STEPS))).cast("int")
     bins = (
         scored.where("verdict is not null")
@@ -117,7 +120,9 @@ def best_threshold(scored: DataFrame) -> float:
         .orderBy("step")
         .collect()
     )
-    allow, block = (max(1, sum(b[c] for b in bins)) for c in ("allow", "block"))
+    allow, block = (sum(b[c] for b in bins) for c in ("allow", "block"))
+    if not allow or not block:
+        return 0.0
     best, wrong = (1.0, -float(RANGE)), 1.0
     for i, b in enumerate(bins):
         # Everything up to this step is blocked; the threshold lies midway to the next one.
@@ -130,8 +135,8 @@ def best_threshold(scored: DataFrame) -> float:
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, score.
 
-    The longest fitting rule decides; elsewhere the character models do, and
-    with the whole URL, query and fragment included; an empty one is allowed. Repeated rows each get theirs. Other columns are
+    The longest fitting rule decides. Elsewhere the character models do, from the whole URL, query
+    and fragment included; an empty one is allowed. Repeated rows each get theirs. Other columns are
     ignored.
     """
     spark = pages.sparkSession
@@ -147,10 +152,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     rows = spark.read.parquet(folder)
     sites = rows.where("site <> ''").groupBy("site").agg(F.min("verdict").alias("verdict"))
     scores = fresh_folder(spark, "url-scores")
-    scored = score_sites(sites.select("site"), character_model(sites))
+    held_out = lambda url: F.crc32(url) % HELD_OUT == 0
+    scored = score_sites(sites.select("site"), character_model(sites.where(~held_out("site"))))
     sites.join(scored, F.col("site") == F.col("scored")).select("scored", "score", "verdict").write.parquet(scores)
     scored = spark.read.parquet(scores)
-    threshold = best_threshold(scored)
+    threshold = best_threshold(scored.where(held_out("scored")))
     judged = rows.join(scored.select("scored", "score"), F.col("site") == F.col("scored"), "left")
     return judged.select(
         "page_id", "host", "path", "rule",

@@ -126,3 +126,23 @@ def test_queries_and_urls_without_scheme_are_scored(spark):
     pages = spark.createDataFrame(list(enumerate(urls + odd)), "page_id long, url string")
     got = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
     assert [got[120 + i].verdict for i in range(3)] == ["allow", "block", "block"]
+
+
+def test_url_threshold_comes_from_urls_kept_out_of_training(spark):
+    """Made-up scores."""
+    rows = [(s / 10, "allow") for s in range(2, 9)] + [(s / 10, "block") for s in range(-9, 0)] + [(5.0, None)]
+    scored = spark.createDataFrame(rows, "score double, verdict string")
+    assert -0.1 < url_filter.best_threshold(scored) < 0.21
+    assert url_filter.best_threshold(scored.where("verdict = 'allow'")) == 0
+    assert url_filter.best_threshold(scored.limit(0)) == 0
+
+
+def test_url_models_judge_new_urls(spark):
+    """Made-up URLs whose kind only their path shows; the rules decide four in five."""
+    rules = [url_filter.Rule("block", "bad.org", "/"), url_filter.Rule("allow", "good.org", "/")]
+    kinds = [("good", "library/history"), ("bad", "casino/winmoney")]
+    seen = [f"http://h{i}.{kind}.org/{path}/{i}" for i in range(120) for kind, path in kinds]
+    new = [f"http://h{i}.site.com/{path}/{i}" for i in range(30) for _, path in kinds]
+    pages = spark.createDataFrame(list(enumerate(seen + new)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [found[len(seen) + i] for i in range(len(new))] == ["allow", "block"] * 30
