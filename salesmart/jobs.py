@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators import take_once
 from salesmart.plans import analyses, feed, feed_audit, measures, operations, reports
 from salesmart.sources import read_feed, read_star
 
@@ -21,6 +22,15 @@ ANNUAL_REPORT_YEAR = 2024
 TOP_CUSTOMERS_N = 10
 
 
+def _stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows written to the shared folder and read back, for plans that read them more than once."""
+    from salesmart.session import fresh_folder
+
+    folder = fresh_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 # Feed ingestion and validation
 
 
@@ -32,7 +42,7 @@ def ingest_order_extract(
 
     lines, files = read_feed(spark, tables_dir)
     write_line_quarantine(spark, lines, files, quarantine_dir)
-    return feed.ingest_order_extract(lines, files)
+    return feed.number_in_feed_order(_stored(spark, feed.valid_lines(lines, files), "valid-lines"))
 
 
 def ingest_csv_files(
@@ -150,7 +160,8 @@ def annual_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.kpi_summary(read_feed(spark, tables_dir)[0])
+    lines = take_once(read_feed(spark, tables_dir)[0], analyses.SUMMARY_COLUMNS)
+    return analyses.kpi_summary(_stored(spark, lines, "summary-lines"))
 
 
 def lines_monthly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,11 +289,10 @@ def build_dim_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact built in one plan from the feed, with the dimensions it keys into."""
+    """The fact built from the feed, with the dimensions it keys into."""
     from salesmart.plans import star_build
 
-    lines, files = read_feed(spark, tables_dir)
-    valid = feed.valid_lines(lines, files)
+    valid = _stored(spark, feed.valid_lines(*read_feed(spark, tables_dir)), "valid-lines")
     ingested = feed.number_in_feed_order(valid)
     # Dimensions read the valid lines before numbering: feed order is
     # (batch_id, source_row) either way, and the numbering stays one branch.

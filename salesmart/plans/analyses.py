@@ -98,16 +98,15 @@ def annual_growth(order_lines: DataFrame) -> DataFrame:
     return yearly.withColumn("growth_pct", round_half_even(growth, 1)).orderBy("year")
 
 
-def kpi_summary(order_lines: DataFrame) -> DataFrame:
+SUMMARY_COLUMNS = ["order_id", "customer_id", "region", "category", "sales", "profit"]
+
+
+def kpi_summary(lines: DataFrame) -> DataFrame:
     """One-row headline: totals, margin, orders, mean order value, customers, leaders.
 
-    Each part is an aggregate over the same deduplicated lines; Spark reuses
-    the deduplicating exchange, and the one-row parts are joined without
-    keys.
+    ``lines`` holds SUMMARY_COLUMNS of every line once. Each part is an aggregate of
+    its own over them, so pass a stored table; the one-row parts are joined without keys.
     """
-    lines = take_once(
-        order_lines, ["order_id", "customer_id", "region", "category", "sales", "profit"]
-    )
     totals = lines.agg(
         F.sum("sales").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
