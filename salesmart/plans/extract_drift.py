@@ -30,18 +30,20 @@ def _largest_gap(one: Column, other: Column) -> Column:
 def extract_drift(sketches: DataFrame, feed_sketches: DataFrame) -> DataFrame:
     """Each file's median sale and its largest distance from the feed's distribution, 0 to 1.
 
-    The feed is one merged sketch of bounded size, which every task gets. The distance is taken at each
+    The feed is one merged sketch of bounded size, which is made once and which every task gets. The distance is taken at each
     cut and one cent below it: between two cuts the feed's share hardly rises, and the file's only rises.
     The cuts, at most CUTS + 1 amounts, pass through the driver, since Spark looks up constant amounts only.
     """
-    whole = feed_sketches.agg(F.kll_merge_agg_bigint("amounts", F.lit(SKETCH_SIZE)).alias("feed"))
+    merged = feed_sketches.agg(F.kll_merge_agg_bigint("amounts", F.lit(SKETCH_SIZE)).alias("feed"))
+    whole = feed_sketches.sparkSession.createDataFrame(merged.collect(), merged.schema)
     ranks = F.lit([i / CUTS for i in range(CUTS + 1)])
     cuts = whole.where(F.kll_sketch_get_n_bigint("feed") > 0).select(F.kll_sketch_get_quantile_bigint("feed", ranks)).first()
     amounts = sorted({x for cut in (cuts[0] if cuts else [0]) for x in (cut - 1, cut)})
     points = F.lit(amounts).cast("array<bigint>")
-    gap = _largest_gap(F.kll_sketch_get_rank_bigint("amounts", points), F.kll_sketch_get_rank_bigint("feed", points))
+    shares = whole.select(F.kll_sketch_get_rank_bigint("feed", points).alias("shares"))
+    gap = _largest_gap(F.kll_sketch_get_rank_bigint("amounts", points), F.col("shares"))
     median = F.kll_sketch_get_quantile_bigint("amounts", F.lit(0.5)).cast("decimal(14,0)") / 100
-    return sketches.crossJoin(F.broadcast(whole)).select(
+    return sketches.crossJoin(F.broadcast(shares)).select(
         "source_file", "lines", median.cast("decimal(12,2)").alias("median_sales"), gap.alias("drift")
     )
 
