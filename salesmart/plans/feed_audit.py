@@ -78,19 +78,35 @@ def extract_backlog(extract_files: DataFrame, order_lines: DataFrame) -> DataFra
     )
 
 
-def resent_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
-    """Lines that repeat an earlier line's 19 extract fields exactly.
+def _field_hash() -> F.Column:
+    return F.xxhash64(*EXTRACT_COLUMNS).alias("_hash")
 
-    A hash of the fields finds the lines that may be repeated; only these are
-    grouped by an exact text key of their fields (JSON of the struct, which
+
+def shared_hashes(order_lines: DataFrame) -> DataFrame:
+    """Hashes of the 19 extract fields that more than one landed row has.
+
+    Only hashes are counted, so the feed's texts don't cross the network to find the few that repeat.
+    """
+    rows = order_lines.select(_field_hash()).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    return rows.where("_rows > 1").select("_hash")
+
+
+def lines_with_hashes(order_lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Lines, once each, whose fields have one of ``hashes``: every repeated line, and few others."""
+    found = order_lines.select("*", _field_hash()).join(hashes, "_hash", "left_semi")
+    return take_once(found, EXTRACT_COLUMNS)
+
+
+def resent_lines(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
+    """Lines that repeat an earlier line's 19 extract fields exactly, from ``lines`` that occur once.
+
+    Lines are grouped by an exact text key of their fields (JSON of the struct, which
     keeps nulls apart from values). Groups of two or more go on to numbering,
     which restarts per group in
     parallel buckets, so one line re-sent a million times is not numbered by
     a single task.
     """
-    lines = take_once(order_lines, EXTRACT_COLUMNS).withColumn("_hash", F.xxhash64(*EXTRACT_COLUMNS))
-    shared = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1")
-    keyed = attach_batch(lines.join(shared, "_hash", "left_semi"), extract_files).select(
+    keyed = attach_batch(lines, extract_files).select(
         *LINE_KEY,
         F.coalesce(F.col("batch_id"), F.lit(LAST_BATCH)).alias("_batch"),
         F.to_json(F.struct(*EXTRACT_COLUMNS)).alias("_fields"),
