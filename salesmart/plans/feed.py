@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import date_key
 from salesmart.operators import number_rows, take_once
+from salesmart.operators.numbering import BUCKET_ROWS
 from salesmart.schemas import EXTRACT_COLUMNS, LINE_KEY, LINE_LENGTHS, LINE_REQUIRED
 
 LANDING_COLUMNS = ["source_file", "source_row", "extracted_at"]
@@ -75,21 +76,48 @@ def valid_lines(
     order_lines: DataFrame,
     extract_files: DataFrame,
     columns: Sequence[str] = (*LANDING_COLUMNS, *EXTRACT_COLUMNS),
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Valid lines, once each, with batch_id and the chosen columns.
 
     Validity is decided row by row before the deduplicating shuffle (copies
     are identical, so they are checked alike), which lets the shuffle carry
-    only valid lines and only the columns the caller needs.
+    only valid lines and only the columns the caller needs. Lines with equal
+    values of the columns in ``together`` meet in that shuffle, so that each
+    task can group by these before rows move again.
     """
     checked = attach_batch(order_lines, extract_files).where(is_valid())
+    if together:
+        checked = checked.repartition(*together)
     return take_once(checked, ["batch_id", *columns])
 
 
-def checked_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
-    """Every landed line once, with batch_id and its array of broken rules."""
-    checked = attach_batch(order_lines, extract_files).withColumn("rules", broken_rules())
-    return take_once(checked)
+def placed_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
+    """Every landed line once, with batch_id, whether it is valid, its bucket and its place there.
+
+    A bucket holds at most BUCKET_ROWS rows of a batch. Sorted by row, copies of
+    a line lie side by side, so one shuffle serves to drop them and to count the
+    valid lines up to each line. ``bucket_starts`` turns places into feed order.
+    """
+    checked = attach_batch(order_lines, extract_files).withColumns(
+        {
+            "valid": is_valid(),
+            "bucket": F.expr(f"source_row div {BUCKET_ROWS}"),
+            "_unlisted": F.when(F.col("batch_id").isNull(), F.col("source_file")),
+        }
+    )
+    rows = Window.partitionBy("batch_id", "_unlisted", "bucket").orderBy("source_row", "source_file")
+    is_copy = F.lag(F.struct(*LINE_KEY)).over(rows).eqNullSafe(F.struct(*LINE_KEY))
+    once = checked.withColumn("_copy", is_copy).where(~F.col("_copy"))
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return once.withColumn("place", F.sum(F.col("valid").cast("long")).over(so_far)).drop("_copy", "_unlisted")
+
+
+def bucket_starts(placed: DataFrame) -> DataFrame:
+    """Valid lines of each bucket (``valid_rows``) and of all buckets before it in feed order (``start``)."""
+    sizes = placed.where("valid").groupBy("batch_id", "bucket").agg(F.count(F.lit(1)).alias("valid_rows"))
+    before = Window.orderBy("batch_id", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("start", F.coalesce(F.sum("valid_rows").over(before), F.lit(0)))
 
 
 def quarantined_lines(order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:

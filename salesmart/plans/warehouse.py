@@ -12,15 +12,14 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import sum_or_zero
 from salesmart.functions.money import TOTAL
-from salesmart.operators import number_rows
 from salesmart.plans import reports, star_build
-from salesmart.plans.feed import INGEST_COLUMNS, checked_lines
+from salesmart.plans.feed import broken_rules, bucket_starts, placed_lines
 from salesmart.plans.publication import Publication
 from salesmart.plans.quality import check_star_constraints
 from salesmart.plans.stable_keys import kept_members
@@ -43,10 +42,10 @@ class StarCheckFailed(RuntimeError):
     """A built star broke a declared constraint; nothing was published."""
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in as the DataFrame is written."""
+def _counted(df: DataFrame, name: str, rows: Column | None = None) -> tuple[DataFrame, Observation]:
+    """Attach a counter of ``rows`` (else of the rows themselves) that fills in as the DataFrame is written."""
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, (F.count(F.lit(1)) if rows is None else rows).alias("rows")), obs
 
 
 def register_kpi_views(
@@ -154,10 +153,9 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Rebuild the whole star from the feed, check it and publish it.
 
-    Stages: every landed line once with its broken rules (one deduplicating
-    shuffle, staged as Parquet so later stages reuse it); invalid lines to a
-    quarantine table; valid lines numbered in feed order and staged; the
-    four dimensions and the fact written as managed tables of a new
+    Stages: every landed line once with its place in the feed (one shuffle drops
+    copies and numbers lines, staged as Parquet so later stages reuse it); invalid
+    lines with their broken rules to a quarantine table; the four dimensions and the fact written as managed tables of a new
     version. The constraint check runs on the new tables, and the names
     of tables and KPI views show the new version only if it finds nothing.
     Returns the rows counted at each stage, as they were written.
@@ -169,18 +167,19 @@ def warehouse_full_refresh(
     staging = staging or fresh_folder(spark, "refresh")
     counts: dict[str, Observation] = {}
 
-    checked, counts["extracted"] = _counted(checked_lines(order_lines, extract_files), "extracted")
-    checked.write.mode("errorifexists").parquet(f"{staging}/checked")
-    staged = spark.read.parquet(f"{staging}/checked")
+    placed, counts["extracted"] = _counted(placed_lines(order_lines, extract_files), "extracted")
+    placed.write.mode("errorifexists").parquet(f"{staging}/placed")
+    staged = spark.read.schema(placed.schema).parquet(f"{staging}/placed")
 
-    bad, counts["quarantined"] = _counted(staged.where(F.size("rules") > 0), "quarantined")
+    bad = staged.where("not valid").drop("valid", "bucket", "place").withColumn("rules", broken_rules())
+    bad, counts["quarantined"] = _counted(bad, "quarantined")
     new.save("quarantine_lines", bad)
 
-    valid = staged.where(F.size("rules") == 0).drop("rules")
-    ingested = number_rows(valid, ["batch_id", "source_row"], "feed_seq").select(*INGEST_COLUMNS)
-    ingested, counts["valid"] = _counted(ingested, "valid")
-    ingested.write.mode("errorifexists").parquet(f"{staging}/valid")
-    lines = spark.read.parquet(f"{staging}/valid")
+    starts, counts["valid"] = _counted(bucket_starts(staged), "valid", F.coalesce(F.sum("valid_rows"), F.lit(0)))
+    starts.write.mode("errorifexists").parquet(f"{staging}/buckets")
+    starts = spark.read.schema(starts.schema).parquet(f"{staging}/buckets")
+    lines = staged.where("valid")
+    ingested = lines.join(starts, ["batch_id", "bucket"]).withColumn("feed_seq", F.col("start") + F.col("place"))
 
     def save(df: DataFrame, table: str, label: str) -> DataFrame:
         df, counts[label] = _counted(df, label)
@@ -196,7 +195,7 @@ def warehouse_full_refresh(
     customers = members("dw_customer", star_build.build_dim_customer, "dim_customer")
     products = members("dw_product", star_build.build_dim_product, "dim_product")
     modes = members("dw_shipment", star_build.build_dim_shipment, "dim_shipment")
-    facts = save(star_build.build_fact_sales(lines, customers, products, modes), "dw_sales", "fact_sales")
+    facts = save(star_build.build_fact_sales(ingested, customers, products, modes), "dw_sales", "fact_sales")
 
     star = Star(dates, customers, products, modes, facts)
     breaches = check_star_constraints(star).where(F.col("violations") > 0)
