@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import TOTAL
-from salesmart.operators import number_rows
+from salesmart.operators import number_rows, take_once
 from salesmart.plans.star_build import CUSTOMER_ATTRIBUTES, FEED_ORDER
 
 
@@ -59,14 +59,16 @@ def customer_versions(days: DataFrame) -> DataFrame:
 
 
 def versioned_facts(lines: DataFrame, days: DataFrame, versions: DataFrame) -> DataFrame:
-    """Every line with the key of the version that was valid on its order date.
+    """Every line, once, with the key of the version that was valid on its order date.
 
     Each order date of a customer belongs to one version, so the as-of lookup is
-    a plain join on customer and date.
+    a plain join on customer and date. Copies of a line meet in that join, so they
+    are dropped after it without another shuffle.
     """
     keys = versions.select("customer_id", "version", "customer_version_key")
     dated = days.select("customer_id", "order_date", "version").join(keys, ["customer_id", "version"]).drop("version")
-    return lines.join(dated, ["customer_id", "order_date"]).select("customer_version_key", *lines.columns)
+    once = take_once(lines.join(dated, ["customer_id", "order_date"]))
+    return once.select("customer_version_key", *lines.columns)
 
 
 def _history_sql() -> str:

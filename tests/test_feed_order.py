@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from salesmart.plans import feed
+from salesmart.plans import customer_history, feed
 from salesmart.schemas import TABLE_SCHEMAS
 
 
@@ -34,3 +34,12 @@ def test_lines_are_numbered_once_in_feed_order(spark):
         (F.col("start") + F.col("place")).alias("n"), "source_file", "source_row"
     )
     assert sorted(map(tuple, found.collect())) == [(1, "early", 3), (2, "twin", 3), (3, "early", far), (4, "late", 1)]
+
+
+def test_a_line_landed_twice_is_one_versioned_fact(spark):
+    lines, files = _tables(spark, [("late", 1, False), ("late", 1, False), ("late", 2, False)])
+    days = customer_history.customer_days(feed.valid_lines(lines, files))
+    versions = customer_history.customer_versions(days)
+    landed = feed.attach_batch(lines, files).where(feed.is_valid())
+    facts = customer_history.versioned_facts(landed, days, versions).collect()
+    assert sorted((r.customer_version_key, r.source_row) for r in facts) == [(1, 1), (1, 2)]
