@@ -3,5 +3,6 @@
 from salesmart.operators.dedup import take_once
 from salesmart.operators.first_row import first_rows
 from salesmart.operators.numbering import number_rows
+from salesmart.operators.spreading import spread_rows
 
-__all__ = ["first_rows", "number_rows", "take_once"]
+__all__ = ["first_rows", "number_rows", "spread_rows", "take_once"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import divide_or_zero, mean, percent
 from salesmart.functions.money import TOTAL
+from salesmart.operators import spread_rows
 from salesmart.sources.tables import Star
 
 
@@ -114,11 +115,13 @@ def measure_matrix(star: Star) -> DataFrame:
 
     Every row is computed from its own facts: an order that spans several cells
     counts once in each of them, and once in a total. Facts are summed per cell
-    and order before they are repeated for the four levels.
+    and order before they are repeated for the four levels. An order's facts
+    meet in one task, so only the groups' totals move again.
     """
     facts = star.sales.join(star.customer.select("customer_key", "region"), "customer_key").join(
         star.product.select("product_key", "category"), "product_key"
     )
+    facts = spread_rows(facts.select("order_id", "region", "category", "sales", "profit"), star.sales, "order_id")
     sums = [F.sum(c).cast(TOTAL).alias(c) for c in ("sales", "profit")]
     cells = facts.groupBy("region", "category", "order_id").agg(*sums)
     none = F.lit(None).cast("string")
