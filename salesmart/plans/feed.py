@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import date_key
-from salesmart.operators import number_rows, take_once
+from salesmart.operators import number_rows, spread_rows, take_once
 from salesmart.operators.numbering import BUCKET_ROWS
 from salesmart.schemas import EXTRACT_COLUMNS, LINE_KEY, LINE_LENGTHS, LINE_REQUIRED
 
@@ -88,7 +88,7 @@ def valid_lines(
     """
     checked = attach_batch(order_lines, extract_files).where(is_valid())
     if together:
-        checked = checked.repartition(*together)
+        checked = spread_rows(checked, order_lines, *together)
     return take_once(checked, ["batch_id", *columns])
 
 
