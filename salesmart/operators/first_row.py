@@ -22,7 +22,12 @@ def first_rows(
     shuffle, so a key holding a third of the input costs one row per task,
     not a third of the data in one task. Values are carried unchanged, nulls
     included.
+
+    An ``order`` of one number needs no sort: rows are first reduced to the
+    distinct ``values`` of each key, of which there are few, by a hash aggregate.
     """
+    if len(order) == 1:
+        df = df.groupBy(*keys, *values).agg(F.min(order[0]).alias(order[0]))
     packed = F.struct(*[F.col(c) for c in [*order, *values]])
     firsts = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
     return firsts.select(

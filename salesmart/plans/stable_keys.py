@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,20 @@ from salesmart.sources.tables import Star
 MEMBER_TABLES = {"customer": "dw_customer", "product": "dw_product", "shipment": "dw_shipment"}
 
 
-def kept_members(lines: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+def kept_members(
+    lines: DataFrame, stored: DataFrame, table: str, order: Sequence[str] = FEED_ORDER
+) -> DataFrame:
     """The dimension ``table`` built from valid lines, with the keys of its ``stored`` version.
 
     A stored member keeps its key, the smallest if it has several, and takes
     its attributes from its first line; without lines it stays as it was. New
-    members are numbered from the largest stored key on, in feed order. Only that one key passes through
+    members are numbered from the largest stored key on, in feed order (``order``). Only that one key passes through
     the driver.
     """
     key, natural = STAR_PRIMARY_KEYS[table], STAR_UNIQUE[table]
     attributes = [c for c in stored.columns if c not in (key, natural)]
     known = stored.groupBy(natural).agg(F.min(F.struct(key, *attributes)).alias("_known"))
-    firsts = first_rows(lines, [natural], FEED_ORDER, attributes)
+    firsts = first_rows(lines, [natural], order, attributes)
     seen = firsts.select(natural, F.struct(F.lit(1).alias("_one"), *attributes).alias("_seen"))
     old = known.join(seen, natural, "left").select(
         F.col(f"_known.{key}").alias(key),
@@ -35,7 +38,7 @@ def kept_members(lines: DataFrame, stored: DataFrame, table: str) -> DataFrame:
         *[F.when(F.col("_seen").isNull(), F.col(f"_known.{c}")).otherwise(F.col(f"_seen.{c}")).alias(c) for c in attributes],
     )
     top = stored.agg(F.max(key)).first()[0] or 0
-    new = number_rows(firsts.join(known, natural, "left_anti"), FEED_ORDER, key)
+    new = number_rows(firsts.join(known, natural, "left_anti"), order, key)
     new = new.select((F.col(key) + top).alias(key), natural, *attributes)
     return old.unionByName(new).select(*stored.columns)
 

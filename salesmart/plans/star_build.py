@@ -9,6 +9,8 @@ per valid line, keyed by its feed sequence number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,27 +51,27 @@ def build_dense_dim_date(valid: DataFrame) -> DataFrame:
 
 
 def _dimension(
-    valid: DataFrame, natural_key: str, attributes: list[str], surrogate: str
+    valid: DataFrame, natural_key: str, attributes: list[str], surrogate: str, order: Sequence[str]
 ) -> DataFrame:
-    firsts = first_rows(valid, [natural_key], FEED_ORDER, attributes)
-    return number_rows(firsts, FEED_ORDER, surrogate).select(surrogate, natural_key, *attributes)
+    firsts = first_rows(valid, [natural_key], order, attributes)
+    return number_rows(firsts, order, surrogate).select(surrogate, natural_key, *attributes)
 
 
-def build_dim_customer(valid: DataFrame) -> DataFrame:
+def build_dim_customer(valid: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Customers by exact id, attributes of their first line, keys by first appearance."""
-    dim = _dimension(valid, "customer_id", CUSTOMER_ATTRIBUTES, "customer_key")
+    dim = _dimension(valid, "customer_id", CUSTOMER_ATTRIBUTES, "customer_key", order)
     return dim.select(*DW_CUSTOMER.fieldNames())
 
 
-def build_dim_product(valid: DataFrame) -> DataFrame:
+def build_dim_product(valid: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Products by exact id, attributes of their first line, keys by first appearance."""
-    dim = _dimension(valid, "product_id", PRODUCT_ATTRIBUTES, "product_key")
+    dim = _dimension(valid, "product_id", PRODUCT_ATTRIBUTES, "product_key", order)
     return dim.select(*DW_PRODUCT.fieldNames())
 
 
-def build_dim_shipment(valid: DataFrame) -> DataFrame:
+def build_dim_shipment(valid: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Ship modes by exact text, keys by first appearance."""
-    dim = _dimension(valid, "ship_mode", [], "shipment_key")
+    dim = _dimension(valid, "ship_mode", [], "shipment_key", order)
     return dim.select(*DW_SHIPMENT.fieldNames())
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 from salesmart.functions import sum_or_zero
 from salesmart.functions.money import TOTAL
+from salesmart.operators import first_rows
 from salesmart.plans import reports, star_build
 from salesmart.plans.feed import broken_rules, bucket_starts, placed_lines
 from salesmart.plans.publication import Publication
 from salesmart.plans.quality import check_star_constraints
 from salesmart.plans.stable_keys import kept_members
-from salesmart.schemas import DW_SALES, STAR_SCHEMAS
+from salesmart.schemas import DW_SALES, STAR_PRIMARY_KEYS, STAR_SCHEMAS, STAR_UNIQUE
 from salesmart.session import fresh_folder
 from salesmart.sources.tables import Star
 
@@ -186,10 +187,16 @@ def warehouse_full_refresh(
         new.declare(table, STAR_SCHEMAS[table])
         return new.save(table, df)
 
-    def members(table: str, build: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    def members(table: str, build: Callable[..., DataFrame], label: str) -> DataFrame:
+        # Numbering and joins read the members several times, so their first lines are found once and stored.
+        natural, order = STAR_UNIQUE[table], ["feed_seq"]
+        attributes = [c for c in STAR_SCHEMAS[table].names if c not in (STAR_PRIMARY_KEYS[table], natural)]
+        firsts = first_rows(ingested, [natural], order, attributes)
+        firsts.write.mode("errorifexists").parquet(f"{staging}/first_lines/{table}")
+        firsts = spark.read.schema(firsts.schema).parquet(f"{staging}/first_lines/{table}")
         if keep_keys_of is None:
-            return save(build(lines), table, label)
-        return save(kept_members(lines, keep_keys_of.tables()[table], table), table, label)
+            return save(build(firsts, order), table, label)
+        return save(kept_members(firsts, keep_keys_of.tables()[table], table, order), table, label)
 
     dates = save(star_build.build_dim_date(lines), "dw_date", "dim_date")
     customers = members("dw_customer", star_build.build_dim_customer, "dim_customer")

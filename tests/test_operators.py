@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def test_first_rows_keeps_whole_first_row_with_nulls(spark):
     assert got == {"c1": (1, 9, None, "first"), "c2": (1, 1, "only", None)}
 
 
+def test_first_rows_by_one_number_need_no_sort_of_all_rows(spark):
+    rows = [("c1", 9, "late"), ("c1", 2, None), ("c1", 3, "late"), ("c2", 5, "only"), ("c1", 4, None)]
+    df = spark.createDataFrame(rows, "k string, n long, v string")
+    firsts = first_rows(df, ["k"], ["n"], ["v"])
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[k#\d+, v#\d+\], functions=\[partial_min\(n", plan)
+    assert sorted(map(tuple, firsts.collect())) == [("c1", 2, None), ("c2", 5, "only")]
+
+
 def test_take_once_collapses_repeated_landings(spark):
     rows = [("f", 1, "a"), ("f", 1, "a"), ("f", 2, "b"), ("g", 1, "a")]
     df = spark.createDataFrame(rows, "source_file string, source_row int, v string")
