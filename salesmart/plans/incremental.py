@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions import date_key
 from salesmart.operators import first_rows, number_rows
-from salesmart.plans.feed import valid_lines
+from salesmart.plans.feed import bucket_starts, placed_lines, valid_lines
 from salesmart.plans.reports import MONTH_KEYS, monthly_kpi
 from salesmart.plans.star_build import CUSTOMER_ATTRIBUTES, FEED_ORDER, PRODUCT_ATTRIBUTES
 from salesmart.schemas import EXTRACT_COLUMNS, STAR_SCHEMAS
@@ -120,10 +120,12 @@ def new_members(
     )
 
 
-def append_dimension(spark: SparkSession, warehouse_dir: str, lines: DataFrame, table: str) -> None:
+def append_dimension(
+    spark: SparkSession, warehouse_dir: str, lines: DataFrame, table: str, order: Sequence[str] = FEED_ORDER
+) -> None:
     """Append a dimension's new members to its stored folder (existing files untouched)."""
     existing = read_table(spark, warehouse_dir, table)
-    added = new_members(existing, lines, table)
+    added = new_members(existing, lines, table, order)
     added.write.mode("append").parquet(table_path(warehouse_dir, table))
 
 
@@ -163,6 +165,21 @@ def _lookup(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     return dim.groupBy(natural).agg(F.min(surrogate).alias(surrogate))
 
 
+def store_in_feed_order(spark: SparkSession, order_lines: DataFrame, extract_files: DataFrame) -> DataFrame:
+    """Valid lines, once each, stored and numbered 1..n in feed order (feed_seq).
+
+    One shuffle drops copies and places the lines. Their numbers come from the
+    small table of bucket starts, so reading them moves no line again.
+    """
+    folder = fresh_folder(spark, "pending-lines")
+    placed = placed_lines(order_lines.select("source_file", "source_row", *EXTRACT_COLUMNS), extract_files)
+    placed.where("valid").write.mode("errorifexists").parquet(f"{folder}/lines")
+    placed = spark.read.parquet(f"{folder}/lines")
+    bucket_starts(placed).write.mode("errorifexists").parquet(f"{folder}/buckets")
+    starts = spark.read.parquet(f"{folder}/buckets")
+    return placed.join(starts, ["batch_id", "bucket"]).withColumn("feed_seq", F.col("start") + F.col("place"))
+
+
 def load_pending_extracts(
     spark: SparkSession,
     order_lines: DataFrame,
@@ -181,22 +198,18 @@ def load_pending_extracts(
     """
     log = read_load_log(spark, warehouse_dir)
     files = pending_files(extract_files, log)
+    landed = order_lines.join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
     done = appended_facts(spark, warehouse_dir).select("source_file", "source_row")
-    todo = pending_lines(order_lines, extract_files, log).join(
-        done, ["source_file", "source_row"], "left_anti"
-    )
-    staged_lines = fresh_folder(spark, "pending-lines")
-    todo.write.mode("errorifexists").parquet(staged_lines)
-    lines = spark.read.parquet(staged_lines)
+    if not done.isEmpty():
+        landed = landed.join(done, ["source_file", "source_row"], "left_anti")
+    lines = store_in_feed_order(spark, landed, extract_files)
 
     load_id, top = _begin_load(spark, warehouse_dir, log)
     last_sale = top_keys(spark, warehouse_dir)["dw_sales"]
     for table in DIMENSIONS:
-        append_dimension(spark, warehouse_dir, lines, table)
+        append_dimension(spark, warehouse_dir, lines, table, ["feed_seq"])
 
-    facts = number_rows(lines, FEED_ORDER, "_rank").withColumn(
-        "_top", F.lit(last_sale).cast("long")
-    )
+    facts = lines
     flags = {"dw_customer": "new_customer", "dw_product": "new_product", "dw_shipment": "new_mode"}
     for table, (natural, surrogate, _) in DIMENSIONS.items():
         facts = facts.join(_lookup(spark, warehouse_dir, table), natural, "left")
@@ -204,7 +217,7 @@ def load_pending_extracts(
     facts = facts.select(
         "source_file",
         "source_row",
-        (F.col("_top") + F.col("_rank")).alias("sale_id"),
+        (F.lit(last_sale).cast("long") + F.col("feed_seq")).alias("sale_id"),
         "order_id",
         date_key(F.col("order_date")).alias("order_date_key"),
         date_key(F.col("ship_date")).alias("ship_date_key"),

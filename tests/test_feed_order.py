@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from salesmart.plans import customer_history, feed
+from salesmart.plans import customer_history, feed, incremental
 from salesmart.schemas import TABLE_SCHEMAS
 
 
@@ -43,3 +43,12 @@ def test_a_line_landed_twice_is_one_versioned_fact(spark):
     landed = feed.attach_batch(lines, files).where(feed.is_valid())
     facts = customer_history.versioned_facts(landed, days, versions).collect()
     assert sorted((r.customer_version_key, r.source_row) for r in facts) == [(1, 1), (1, 2)]
+
+
+def test_stored_lines_are_numbered_without_moving_again(spark):
+    lines, files = _tables(spark, [("late", 1, False), ("early", 7, False), ("early", 2, True), ("early", 3, False), ("early", 3, False)])
+    stored = incremental.store_in_feed_order(spark, lines, files)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+    found = sorted((r.feed_seq, r.source_file, r.source_row) for r in stored.collect())
+    assert found == [(1, "early", 3), (2, "early", 7), (3, "late", 1)]
